@@ -12,7 +12,6 @@ from hearth.functions.status import CATEGORISED_CODES, FOR_RENT, FOR_SALE, RENT_
 from hearth.functions.text import is_plain_decimal
 from hearth.operators.ranking import all_ranked, top_ranked
 from hearth.operators.search import search_order, status_of
-from hearth.sources.tables import PROMOTED
 
 DEFAULT_SAMPLE_PREFIXES = ("MA", "TEST")
 
@@ -229,9 +228,3 @@ def quality_audit(listings: DataFrame) -> DataFrame:
         F.lit(dup["surplus_rows"]).cast("long").alias("surplus_rows"),
         "status_mismatch", "unmapped_status", "stale_price", "no_raw", "bad_price")
 
-
-__all__ = [
-    "table_counts", "status_distribution", "category_counts", "status_pairs", "status_consistency",
-    "cap_analysis", "sold_rank_position", "load_histogram", "key_kind", "provenance_counts", "top_cities",
-    "payload_key_frequency", "agent_portfolio", "profile_fields", "run_stats", "quality_audit", "PROMOTED",
-]
