@@ -9,18 +9,25 @@ from pyspark.sql import functions as F
 
 from hearth.functions.text import like_term
 
-DATA = F.col("data")
-RAW = F.col("raw")
+
+def data_map() -> Column:
+    """The payload map column."""
+    return F.col("data")
+
+
+def raw_map() -> Column:
+    """The original feed line map column (NULL when absent)."""
+    return F.col("raw")
 
 
 def data(key: str) -> Column:
     """Value of a top-level payload key; NULL when the key is absent."""
-    return DATA.getItem(key)
+    return data_map().getItem(key)
 
 
 def raw(key: str) -> Column:
     """Value of a feed column in the original feed line; NULL when absent."""
-    return RAW.getItem(key)
+    return raw_map().getItem(key)
 
 
 def has(m: Column, key: str) -> Column:
@@ -58,7 +65,7 @@ def map_mentions(m: Column, pattern: str, ignore_case: bool = False) -> Column:
 def payload_mentions(term: str, ignore_case: bool = False) -> Column:
     """``term`` (LIKE wildcards allowed) occurs in a key or value of ``data`` or ``raw``."""
     pattern = like_term(term)
-    return map_mentions(DATA, pattern, ignore_case) | map_mentions(RAW, pattern, ignore_case)
+    return map_mentions(data_map(), pattern, ignore_case) | map_mentions(raw_map(), pattern, ignore_case)
 
 
 def payload_mentions_any(terms: Sequence[str], ignore_case: bool = False) -> Column:

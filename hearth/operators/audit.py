@@ -157,8 +157,8 @@ def top_cities(listings: DataFrame, n: int = 10) -> DataFrame:
 
 def payload_key_frequency(listings: DataFrame, n: int = 15) -> DataFrame:
     """Rows carrying each top-level payload key; a raw feed line counts as key '_raw_data'."""
-    keys = F.concat(F.coalesce(F.map_keys(P.DATA), F.array().cast("array<string>")),
-                    F.when(P.RAW.isNotNull(), F.array(F.lit("_raw_data"))).otherwise(F.array().cast("array<string>")))
+    keys = F.concat(F.coalesce(F.map_keys(P.data_map()), F.array().cast("array<string>")),
+                    F.when(P.raw_map().isNotNull(), F.array(F.lit("_raw_data"))).otherwise(F.array().cast("array<string>")))
     counts = (_not_test(listings).select(F.explode(keys).alias("payload_key"))
               .groupBy("payload_key").agg(F.count(F.lit(1)).alias("rows")))
     return top_ranked(counts, [F.col("rows").desc(), F.col("payload_key").asc()], n).select(
@@ -180,7 +180,7 @@ def profile_fields(listings: DataFrame, name_contains: str = "status") -> DataFr
     for c in listings.columns:
         if needle in c.lower() and c not in ("data", "raw"):
             parts.append(listings.select(F.lit(f"column.{c}").alias("field"), F.col(c).cast("string").alias("value")))
-    for name, m in (("data", P.DATA), ("raw", P.RAW)):
+    for name, m in (("data", P.data_map()), ("raw", P.raw_map())):
         picked = F.map_filter(m, lambda k, v: F.lower(k).contains(needle) & v.isNotNull())
         parts.append(listings.select(F.explode(picked).alias("key", "value"))
                      .select(F.concat(F.lit(f"{name}."), F.col("key")).alias("field"), "value"))
@@ -216,7 +216,7 @@ def quality_audit(listings: DataFrame) -> DataFrame:
         F.count_if(~F.col("listingstatus").eqNullSafe(P.data("ListingStatus"))).alias("status_mismatch"),
         F.count_if(~F.coalesce(F.col("listingstatus").isin(CATEGORISED_CODES), F.lit(False))).alias("unmapped_status"),
         F.count_if(~F.col("listprice").eqNullSafe(P.data("ListPrice"))).alias("stale_price"),
-        F.count_if(P.RAW.isNull()).alias("no_raw"),
+        F.count_if(P.raw_map().isNull()).alias("no_raw"),
         F.count_if(~is_plain_decimal(P.data("ListPrice"))).alias("bad_price"),
     )
     dup = (_key_counts(listings).filter(F.col("listing_key").isNotNull() & (F.col("n") > 1))

@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 
 from hearth.functions.ids import sequential_ids
 
-NEWEST_FIRST = [F.col("updated_at").desc_nulls_first()]
+
+def newest_first() -> list[Column]:
+    """Sort keys: newest update first, a NULL time before all others."""
+    return [F.col("updated_at").desc_nulls_first()]
+
 
 # Above this many rows a ranked result is numbered with a distributed sort
 # instead of a top-k followed by a window over the collected head.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hearth.functions import payload as P
 from hearth.functions.status import SOLD_CODE, category
 from hearth.functions.text import contains_like, digits_int, like_term, nonempty, plain_decimal, strip
-from hearth.operators.ranking import NEWEST_FIRST, page, top_ranked
+from hearth.operators.ranking import newest_first, page, top_ranked
 
 MAX_SEARCH_LIMIT = 50_000
 MAX_CARD_LIMIT = 100
@@ -32,7 +32,7 @@ def is_featured(agent_id: str | None) -> Column:
 
 def search_order(agent_id: str | None) -> list[Column]:
     """Main search order: featured agent first, then newest (NULL time first), then id."""
-    return [is_featured(agent_id).desc(), *NEWEST_FIRST, F.col("id").asc()]
+    return [is_featured(agent_id).desc(), *newest_first(), F.col("id").asc()]
 
 
 def search_filter(city: str | None = None, state: str | None = None, min_price=None, max_price=None,
@@ -74,7 +74,7 @@ def search_listings(listings: DataFrame, city=None, state=None, min_price=None,
     hits = (listings.filter(search_filter(city, state, min_price, max_price, bedrooms, bathrooms,
                                           status, exclude_sold))
             .withColumn("is_featured", is_featured(featured_agent)))
-    order = [F.col("is_featured").desc(), *NEWEST_FIRST, F.col("id").asc()]
+    order = [F.col("is_featured").desc(), *newest_first(), F.col("id").asc()]
     return page(hits, order, limit, offset).select("position", "id", "listing_key", "updated_at", "is_featured")
 
 
@@ -84,8 +84,8 @@ def _either(raw_value: Column, data_value: Column, test) -> Column:
 
 def card_value(raw_key: str, data_key: str) -> Column:
     """Raw feed value if the raw line has the key, else the payload value if present, else ''."""
-    return (F.when(P.has(P.RAW, raw_key), P.raw(raw_key))
-            .when(P.has(P.DATA, data_key), P.data(data_key)).otherwise(F.lit("")))
+    return (F.when(P.has(P.raw_map(), raw_key), P.raw(raw_key))
+            .when(P.has(P.data_map(), data_key), P.data(data_key)).otherwise(F.lit("")))
 
 
 def search_cards(listings: DataFrame, city: str | None = None, min_price: int | None = None,
@@ -111,7 +111,7 @@ def search_cards(listings: DataFrame, city: str | None = None, min_price: int |
         "id", "listing_key", "updated_at",
         card_value("LIST_PRICE", "ListPrice").alias("card_price"),
         card_value("STATUS", "ListingStatus").alias("card_status"))
-    order = [*NEWEST_FIRST, F.col("id").asc()]
+    order = [*newest_first(), F.col("id").asc()]
     return top_ranked(hits, order, limit, "position", "long").select(
         "position", "id", "listing_key", "card_price", "card_status")
 
@@ -144,7 +144,7 @@ def listing_cards(listings: DataFrame, agent_id: str | None, agent_name: str | N
     mixed.  Each field takes the first key present (a NULL value counts), else
     the second, else ''.  The featured agent is flagged and shown under ``agent_name``.
     """
-    src = F.when(P.RAW.isNotNull(), P.RAW).otherwise(P.DATA)
+    src = F.when(P.raw_map().isNotNull(), P.raw_map()).otherwise(P.data_map())
     fields = {name: P.first_present(src, keys, "") for name, keys in CARD_FIELDS}
     featured = F.coalesce(fields["LIST_AGENT_ID"] == agent_id, F.lit(False)) if agent_id else F.lit(False)
     fields["LIST_AGENT_NAME"] = F.when(featured, F.lit(agent_name)).otherwise(fields["LIST_AGENT_NAME"])
@@ -160,7 +160,7 @@ def _printed(m: Column, key: str, fallback: Column) -> Column:
 
 def address_report(listings: DataFrame) -> DataFrame:
     """Printable address, agent, price and status of rows carrying a raw feed line."""
-    raw, data = P.RAW, P.DATA
+    raw, data = P.raw_map(), P.data_map()
     no = _printed(raw, "STREET_NUMBER", F.lit(""))
     street = _printed(raw, "STREET_NAME", F.lit("Unknown Street"))
     city = _printed(raw, "CITY", _printed(data, "City", F.lit("Unknown City")))
@@ -224,8 +224,8 @@ def payload_match_flags(listings: DataFrame, probes: Mapping[str, str]) -> DataF
 def address_search(listings: DataFrame, streets: Sequence[str], number: str,
                    agent_id: str | None = None) -> DataFrame:
     """Exact street and number hits (tier 1), else up to five street-only hits (tier 2)."""
-    street = F.when(P.RAW.isNotNull(), P.raw("STREET_NAME")).otherwise(P.data("StreetName"))
-    house = F.when(P.RAW.isNotNull(), P.raw("STREET_NUMBER")).otherwise(P.data("StreetNumber"))
+    street = F.when(P.raw_map().isNotNull(), P.raw("STREET_NAME")).otherwise(P.data("StreetName"))
+    house = F.when(P.raw_map().isNotNull(), P.raw("STREET_NUMBER")).otherwise(P.data("StreetNumber"))
     street_hit = F.lit(False)
     for s in streets:
         street_hit = street_hit | F.coalesce(street.ilike(like_term(s)), F.lit(False))
@@ -237,7 +237,7 @@ def address_search(listings: DataFrame, streets: Sequence[str], number: str,
     if not tier1.isEmpty():
         return tier1
     fallback = listings.filter(street_hit).select("id", "listing_key", "updated_at")
-    return (fallback.orderBy(*NEWEST_FIRST, F.col("id").asc()).limit(5)
+    return (fallback.orderBy(*newest_first(), F.col("id").asc()).limit(5)
             .select("id", "listing_key", F.lit(2).alias("tier")))
 
 
@@ -281,7 +281,7 @@ def featured_listings(listings: DataFrame, agent_id: str, n: int = 6) -> DataFra
     """The agent's listings (raw LIST_AGENT) first, then the newest others."""
     flagged = listings.select("id", "listing_key", "updated_at",
                               F.coalesce(P.raw("LIST_AGENT") == agent_id, F.lit(False)).alias("is_agent"))
-    order = [F.col("is_agent").desc(), *NEWEST_FIRST, F.col("id").asc()]
+    order = [F.col("is_agent").desc(), *newest_first(), F.col("id").asc()]
     return top_ranked(flagged, order, n).select("rank", "id", "listing_key", "is_agent")
 
 
@@ -289,7 +289,7 @@ def featured_mix(listings: DataFrame, agent_id: str, own: int = 2, other: int =
     """The newest ``own`` listings mentioning the agent, then the newest ``other`` not mentioning it."""
     flagged = listings.select("id", "listing_key", "updated_at",
                               P.payload_mentions(agent_id).alias("mentions"))
-    order = [*NEWEST_FIRST, F.col("id").asc()]
+    order = [*newest_first(), F.col("id").asc()]
     mine = top_ranked(flagged.filter(F.col("mentions")), order, own, "slot")
     rest = top_ranked(flagged.filter(~F.col("mentions")), order, other, "slot")
     rest = rest.withColumn("slot", (F.col("slot") + own).cast("int"))
@@ -302,7 +302,7 @@ def browse_newest(listings: DataFrame, n: int = 20, agent_id: str | None = None)
     if agent_id is not None:
         rows = rows.filter(F.coalesce(P.raw("LIST_AGENT") == agent_id, F.lit(False))
                            | F.coalesce(P.data("LIST_AGENT") == agent_id, F.lit(False)))
-    order = [*NEWEST_FIRST, F.col("id").desc()]
+    order = [*newest_first(), F.col("id").desc()]
     return top_ranked(rows.select("id", "listing_key", "updated_at"), order, n).select(
         "rank", "id", "listing_key", "updated_at")
 

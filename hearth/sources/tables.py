@@ -64,3 +64,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def listing_table(spark: SparkSession, root: str) -> DataFrame:
     """The listing table with columns in the canonical order."""
     return read_table(spark, root, LISTING_TABLE).select(*LISTING_COLUMNS)
+
+
+def stream_path(spark: SparkSession, root: str, name: str) -> str:
+    """Path for a file stream over a table: its folder, or a one-file glob when it is a single file.
+
+    The streaming file source needs a folder or a glob; a table stored as one
+    Parquet file is matched by a pattern that names exactly that file.
+    """
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return path
+    return path[:-1] + "[" + path[-1] + "]"
