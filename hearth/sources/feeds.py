@@ -74,8 +74,13 @@ def snapshot_lines(feed_rows: DataFrame, feed_files: DataFrame | None, snapshot:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """A re-landed file repeats its lines exactly: keep each (snapshot, file, line) once."""
-    return lines.dropDuplicates(LINE_KEY)
+    """Keep each (snapshot, file, line) once.
+
+    A re-landed file repeats its lines exactly; should two landings disagree on
+    a line, the largest content wins, so the choice does not depend on scan order.
+    """
+    rest = [c for c in lines.columns if c not in LINE_KEY]
+    return lines.groupBy(*LINE_KEY).agg(F.max(F.struct(*rest)).alias("_l")).select(*LINE_KEY, "_l.*")
 
 
 def keyed(lines: DataFrame) -> DataFrame:
@@ -87,7 +92,9 @@ def _pick_line(lines: DataFrame, keys: list[str], last: bool) -> DataFrame:
     # One aggregate per key with map-side combine: a key that fills a third of
     # the lines is folded before the shuffle instead of landing in one task.
     cols = [c for c in lines.columns]
-    order = F.struct(file_rank(F.col("file_name")).alias("r"), F.col("line_no"))
+    # file order, line order, then the content itself: conflicting copies of a line resolve the same way
+    order = F.struct(file_rank(F.col("file_name")).alias("r"), F.col("line_no"),
+                     *[F.col(c) for c in FEED_COLUMNS if c in lines.columns])
     pick = F.max_by if last else F.min_by
     picked = lines.groupBy(*keys).agg(pick(F.struct(*cols), order).alias("_line"))
     return picked.select("_line.*")
