@@ -80,7 +80,9 @@ def crm_contact_profile(spark: SparkSession, root: str, now=None) -> DataFrame:
 
 # -- request jobs --------------------------------------------------------------
 def _validated(t: dict[str, DataFrame], requests: DataFrame, patch_rule: str) -> DataFrame:
-    return C.validate_requests(requests, t["contacts"], t["tasks"], t["neighborhoods"], t["links"], patch_rule)
+    # every applier reads the outcome of validation: compute it once, into the checkpoint folder
+    checked = C.validate_requests(requests, t["contacts"], t["tasks"], t["neighborhoods"], t["links"], patch_rule)
+    return checked.checkpoint(eager=True)
 
 
 def _of(requests: DataFrame, target, op) -> DataFrame:

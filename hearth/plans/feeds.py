@@ -13,7 +13,7 @@ from hearth.operators import feed_checks as FC
 from hearth.operators import history as H
 from hearth.sources import tables as TB
 from hearth.sources.feeds import (keyed, last_line_per_key, marked_snapshots, marker_time,
-                                  newest_marked_snapshot, ok_files, previous_marked_snapshot, snapshot_lines)
+                                  newest_marked_snapshot, previous_marked_snapshot, snapshot_lines)
 from hearth.sources.tables import read_table
 
 
@@ -40,9 +40,7 @@ def changed_feed_files(spark: SparkSession, root: str, snapshot: int | None = No
     rows, files = _feeds(spark, root)
     s = _snapshot(files, snapshot)
     p = previous if previous is not None else previous_marked_snapshot(files, s)
-    lines_p = snapshot_lines(rows, files, p) if p is not None else None
-    files_p = ok_files(files, p) if p is not None else None
-    return FC.changed_files(snapshot_lines(rows, files, s), lines_p, ok_files(files, s), files_p)
+    return FC.changed_files(rows, files, s, p)
 
 
 def file_manifest_update(spark: SparkSession, root: str) -> DataFrame:

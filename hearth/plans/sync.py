@@ -22,7 +22,7 @@ from hearth.operators.feed_checks import changed_files
 from hearth.session import new_work_dir
 from hearth.sources import tables as TB
 from hearth.sources.feeds import (FILE_ORDER, keyed, last_line_per_key, first_line_per_key, marker_time,
-                                  newest_marked_snapshot, ok_files, previous_marked_snapshot, snapshot_lines)
+                                  newest_marked_snapshot, previous_marked_snapshot, snapshot_lines)
 from hearth.sources.store import TableStore
 from hearth.sources.tables import LISTING_COLUMNS, listing_table, read_table
 
@@ -212,9 +212,7 @@ def plan_sync(listings: DataFrame, feed_rows: DataFrame, feed_files: DataFrame,
     at most eight rows and is brought to the driver to decide the scope.
     """
     lines_s = snapshot_lines(feed_rows, feed_files, snapshot)
-    lines_p = snapshot_lines(feed_rows, feed_files, previous) if previous is not None else None
-    files_p = ok_files(feed_files, previous) if previous is not None else None
-    per_file = changed_files(lines_s, lines_p, ok_files(feed_files, snapshot), files_p).collect()
+    per_file = changed_files(feed_rows, feed_files, snapshot, previous).collect()
     read = [r["file_name"] for r in per_file if r["changed"]]
     skipped = [r["file_name"] for r in per_file if not r["changed"]]
     with_lines = [r["file_name"] for r in per_file if r["changed"] and r["lines"] > 0]
@@ -228,8 +226,13 @@ def plan_sync(listings: DataFrame, feed_rows: DataFrame, feed_files: DataFrame,
     all_read = set(FILE_ORDER) <= set(read)
     changes = S.sync_changes(incoming, listings, read_df, all_read)
     docs = S.feed_documents(incoming, now, "nested")
-    table = S.apply_sync(listings, changes, docs, now)
-    return SyncResult(snapshot, changes.select("listing_key", "op"), table, read, skipped, lines_read)
+    # the change set (one row per affected key, with its new document) feeds the
+    # id allocation, the table rewrite, the report and the counts: write it once
+    # to the shared checkpoint folder instead of recomputing the join each time
+    actions = (changes.join(docs.select("listing_key", "data", "raw"), "listing_key", "left")
+               .checkpoint(eager=True))
+    table = S.apply_sync(listings, actions, actions, now)
+    return SyncResult(snapshot, actions.select("listing_key", "op"), table, read, skipped, lines_read)
 
 
 def manifest_after(store: TableStore, feed_files: DataFrame, snapshot: int, read: list, now) -> DataFrame:
