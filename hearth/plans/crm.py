@@ -218,21 +218,33 @@ def neighborhood_assignment(spark: SparkSession, root: str, now=None, store_dir:
 
 
 def apply_batch(t: dict[str, DataFrame], requests: DataFrame, now) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Next CRM tables after a whole request batch, and every request's outcome."""
+    """Next CRM tables after a whole request batch, and every request's outcome.
+
+    The accepted (target, op) kinds are listed first (a handful of rows), so
+    appliers for kinds the batch does not contain are skipped entirely.
+    """
     checked = _validated(t, requests, "allowed_key")
+    kinds = {(r["target"], r["op"]) for r in checked.filter("accepted").select("target", "op").distinct().collect()}
     accepted = checked.filter("accepted")
-    contacts, _ = C.patch_contacts(t["contacts"], _of(accepted, "contacts", "patch"),
-                                   _of(accepted, "contacts", "append_note"), now)
-    tasks, nbs = _patch_rows(t, accepted)
-    links, _ = C.assign_links(t["links"], checked, now)
-    patched = dict(t, contacts=contacts, tasks=tasks, neighborhoods=nbs, links=links)
-    # link deletes are already part of the assignment outcome
-    patched.update(_apply_deletes(patched, accepted, ("contacts", "tasks", "neighborhoods")))
-    new_contacts = C.insert_contacts(t["contacts"], _of(accepted, "contacts", "insert"), now).drop("seq")
-    rows = C.append_rows(_of(accepted, ("neighborhoods", "timeline", "tasks"), "insert"), t, now)
-    appended = C.appended_tables(rows, {k: patched[k] for k in ("neighborhoods", "timeline", "tasks")})
-    out = {"contacts": patched["contacts"].unionByName(new_contacts), "links": patched["links"], **appended}
-    return out, checked
+    out = dict(t)
+    if ("contacts", "patch") in kinds or ("contacts", "append_note") in kinds:
+        out["contacts"], _ = C.patch_contacts(t["contacts"], _of(accepted, "contacts", "patch"),
+                                              _of(accepted, "contacts", "append_note"), now)
+    if ("tasks", "patch") in kinds or ("neighborhoods", "patch") in kinds:
+        out["tasks"], out["neighborhoods"] = _patch_rows(t, accepted)
+    if {("contact_neighborhoods", "assign"), ("contact_neighborhoods", "delete")} & kinds:
+        # link deletes are part of the assignment outcome
+        out["links"], _ = C.assign_links(t["links"], checked, now)
+    deletes = [tg for tg in ("contacts", "tasks", "neighborhoods") if (tg, "delete") in kinds]
+    out.update(_apply_deletes(out, accepted, deletes))
+    if ("contacts", "insert") in kinds:
+        new_contacts = C.insert_contacts(t["contacts"], _of(accepted, "contacts", "insert"), now).drop("seq")
+        out["contacts"] = out["contacts"].unionByName(new_contacts)
+    appended = [tg for tg in ("neighborhoods", "timeline", "tasks") if (tg, "insert") in kinds]
+    if appended:
+        rows = C.append_rows(_of(accepted, appended, "insert"), t, now, appended)
+        out.update(C.appended_tables(rows, {k: out[k] for k in ("neighborhoods", "timeline", "tasks")}))
+    return {k: out[k] for k in STORE_NAMES}, checked
 
 
 def outcome_counts(checked: DataFrame) -> DataFrame:
