@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from hearth.functions import payload as P
 from hearth.functions.status import CATEGORISED_CODES, FOR_RENT, FOR_SALE, RENT_CODES, SALE_CODES, SOLD, SOLD_CODE
-from hearth.functions.text import is_plain_decimal
+from hearth.functions.text import is_plain_decimal, plain_decimal
+from hearth.operators.dedup import dedup_latest
 from hearth.operators.ranking import all_ranked, top_ranked
 from hearth.operators.search import search_order, status_of
 
@@ -228,3 +229,24 @@ def quality_audit(listings: DataFrame) -> DataFrame:
         F.lit(dup["surplus_rows"]).cast("long").alias("surplus_rows"),
         "status_mismatch", "unmapped_status", "stale_price", "no_raw", "bad_price")
 
+
+
+def agent_inventory(listings: DataFrame) -> DataFrame:
+    """Per agent, current listings by category and the mean asking price of those for sale.
+
+    Current listings are each non-NULL key's newest row (newest update, then
+    largest id), chosen with a grouped ``max_by``; the agent is the feed's
+    LIST_AGENT (raw line first, then payload), NULL forming its own group.
+    """
+    current = dedup_latest(listings.filter(F.col("listing_key").isNotNull()))
+    s = F.col("listingstatus")
+    sale = F.coalesce(s.isin(SALE_CODES), F.lit(False))
+    rent = F.coalesce(s.isin(RENT_CODES), F.lit(False))
+    sold = F.coalesce(s == SOLD_CODE, F.lit(False))
+    return (current.select(P.feed_agent().alias("agent"), sale.alias("_sale"), rent.alias("_rent"),
+                           sold.alias("_sold"), plain_decimal(P.data("ListPrice")).cast("double").alias("_price"))
+            .groupBy("agent").agg(
+                F.count_if("_sale").alias("for_sale"), F.count_if("_rent").alias("for_rent"),
+                F.count_if("_sold").alias("sold"),
+                F.count_if(~(F.col("_sale") | F.col("_rent") | F.col("_sold"))).alias("other"),
+                F.avg(F.when(F.col("_sale"), F.col("_price"))).alias("avg_sale_price")))

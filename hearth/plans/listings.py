@@ -174,6 +174,10 @@ def agent_portfolio(spark: SparkSession, root: str, agent_id: str | None = None)
     return audit.agent_portfolio(listings, _agent(listings, agent_id))
 
 
+def agent_inventory_summary(spark: SparkSession, root: str) -> DataFrame:
+    return audit.agent_inventory(listing_table(spark, root))
+
+
 def status_field_profile(spark: SparkSession, root: str, name_contains: str = "status") -> DataFrame:
     return audit.profile_fields(listing_table(spark, root), name_contains)
 
