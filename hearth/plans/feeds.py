@@ -14,6 +14,8 @@ from hearth.operators import history as H
 from hearth.sources import tables as TB
 from hearth.sources.feeds import (keyed, last_line_per_key, marked_snapshots, marker_time,
                                   newest_marked_snapshot, previous_marked_snapshot, snapshot_lines)
+from hearth.session import new_work_dir
+from hearth.sources.store import TableStore
 from hearth.sources.tables import read_table
 
 
@@ -62,10 +64,20 @@ def feed_validation_report(spark: SparkSession, root: str) -> DataFrame:
     return FC.validation_report(rows, files)
 
 
-def feed_reject_rows(spark: SparkSession, root: str, snapshot: int | None = None) -> DataFrame:
-    """Quarantined lines of a snapshot with their first failing rule."""
+def feed_reject_rows(spark: SparkSession, root: str, snapshot: int | None = None,
+                     store_dir: str | None = None) -> DataFrame:
+    """Quarantine the lines of a snapshot a loader must not apply, each with its first failing rule.
+
+    The rejects are published as table ``feed_rejects`` (with the snapshot id)
+    in a versioned store, and returned from there.
+    """
     rows, files = _feeds(spark, root)
-    return FC.reject_rows(snapshot_lines(rows, None, _snapshot(files, snapshot)))
+    s = _snapshot(files, snapshot)
+    rejects = FC.reject_rows(snapshot_lines(rows, None, s))
+    store = TableStore(spark, store_dir or new_work_dir(spark, "quarantine"))
+    store.publish({"feed_rejects": rejects.withColumn("snapshot_id", F.lit(s).cast("long"))},
+                  {"job": "feed_reject_rows", "snapshot_id": s})
+    return store.read("feed_rejects").drop("snapshot_id")
 
 
 def snapshot_completeness(spark: SparkSession, root: str) -> DataFrame:
