@@ -48,3 +48,12 @@ def test_feed_files_align_by_header_name(spark):
 def test_missing_snapshot_folder_reads_empty(spark):
     folder = tempfile.mkdtemp(prefix="hearth-feed-empty-")
     assert read_snapshot_files(spark, folder, 1).count() == 0
+
+
+def test_long_rows_and_bad_bytes(spark):
+    folder = Path(tempfile.mkdtemp(prefix="hearth-feed-odd-"))
+    # Made-up feed bytes for the test: an extra cell and an undecodable byte.
+    (folder / "idx_sf.txt").write_bytes(b"LIST_NO|STATUS\n70000009|ACT|extra\n70000010|NE\xffW\n")
+    rows = {r["list_no"]: r for r in read_snapshot_files(spark, str(folder), 1).collect()}
+    assert rows["70000009"]["status"] == "ACT"
+    assert rows["70000010"]["status"] == "NEW"
