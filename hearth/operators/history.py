@@ -108,3 +108,32 @@ def price_quantiles(states: DataFrame, accuracy: int = 10_000) -> DataFrame:
     return (priced.groupBy("town_num").agg(F.count(F.lit(1)).alias("listings"), q.alias("q"))
             .select("town_num", "listings", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"),
                     F.col("q")[2].alias("p75")))
+
+
+def days_on_market(states: DataFrame, markers: DataFrame) -> DataFrame:
+    """Days each listing of the newest marked snapshot has been on the market without a break.
+
+    A listing's current run is the unbroken sequence of marked snapshots, up to
+    the newest, that contain it; ``listed_since`` is the completion time of the
+    run's first snapshot.  Rows are numbered newest first inside each key (a key
+    has one row per snapshot, so the window stays small): a row belongs to the
+    run while its position plus its age in snapshots equals the newest position.
+    """
+    marked = [r["snapshot_id"] for r in markers.orderBy("snapshot_id").select("snapshot_id").collect()]
+    newest = len(marked) - 1
+    times = markers.select(_index(marked).alias("idx"), F.col("marker_at"))
+    rows = states.select(F.col("list_no").alias("listing_key"), _index(marked).alias("idx"),
+                         strip(F.col("status")).alias("status"), strip(F.col("list_price")).alias("list_price"))
+    w = Window.partitionBy("listing_key").orderBy(F.col("idx").desc())
+    ranked = rows.withColumn("_rn", F.row_number().over(w)).withColumn("_top", F.max("idx").over(
+        Window.partitionBy("listing_key")))
+    current = ranked.filter(F.col("_top") == newest)
+    per_key = current.groupBy("listing_key").agg(
+        F.count_if(F.col("idx") + F.col("_rn") - 1 == newest).alias("_run"),
+        F.max_by("status", "idx").alias("status"), F.max_by("list_price", "idx").alias("list_price"))
+    # one row per marked snapshot: a bounded broadcast
+    start = per_key.withColumn("idx", F.lit(newest) - F.col("_run") + 1).join(F.broadcast(times), "idx")
+    last_marker = markers.agg(F.max("marker_at")).first()[0]
+    days = F.floor((F.lit(last_marker).cast("timestamp").cast("double") - F.col("marker_at").cast("double")) / 86400)
+    return start.select("listing_key", F.col("marker_at").alias("listed_since"), days.cast("long").alias("days_on_market"),
+                        "status", "list_price")

@@ -118,6 +118,13 @@ def listing_price_changes(spark: SparkSession, root: str) -> DataFrame:
     return H.price_changes(states)
 
 
+def days_on_market(spark: SparkSession, root: str) -> DataFrame:
+    """Days on market of every listing in the newest marked snapshot, counted over its unbroken run."""
+    rows, files = _feeds(spark, root)
+    states, _ = _marked_states(spark, root)
+    return H.days_on_market(states, marked_snapshots(files))
+
+
 def _snapshot_states(spark: SparkSession, root: str, snapshot: int | None) -> DataFrame:
     rows, files = _feeds(spark, root)
     s = _snapshot(files, snapshot)
