@@ -57,3 +57,26 @@ def test_long_rows_and_bad_bytes(spark):
     rows = {r["list_no"]: r for r in read_snapshot_files(spark, str(folder), 1).collect()}
     assert rows["70000009"]["status"] == "ACT"
     assert rows["70000010"]["status"] == "NEW"
+
+
+def test_landed_folder_feeds_the_sync(spark):
+    import datetime as dt
+
+    from hearth.plans.feeds import land_snapshot_folder
+    from hearth.plans.sync import plan_sync
+    from hearth.sources.tables import LISTING_SCHEMA
+
+    folder = Path(tempfile.mkdtemp(prefix="hearth-landing-"))
+    # Made-up feed lines for the test.
+    (folder / "idx_sf.txt").write_text("LIST_NO|LIST_PRICE|STATUS\n70000001|450000|ACT\n70000002|99|RAC\n")
+    (folder / "idx_mf.txt").write_text("")
+    store = TableStore(spark, tempfile.mkdtemp(prefix="hearth-landing-store-"))
+    when = dt.datetime(2026, 3, 1, 6)
+    land_snapshot_folder(spark, str(folder), 1, store, when)
+    files = {r["file_name"]: r["outcome"] for r in store.read("feed_files").collect()}
+    assert files == {"idx_sf.txt": "ok", "idx_mf.txt": "failed"}
+    empty = spark.createDataFrame([], LISTING_SCHEMA)
+    result = plan_sync(empty, store.read("feed_rows"), store.read("feed_files"), 1, None, when)
+    assert sorted((r["listing_key"], r["op"]) for r in result.changes.collect()) == [
+        ("70000001", "create"), ("70000002", "create")]
+    assert sorted(r["id"] for r in result.table.collect()) == [1, 2]
