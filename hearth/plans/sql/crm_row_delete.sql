@@ -11,4 +11,4 @@ x AS (SELECT seq, target,
           CASE WHEN target = 'tasks' THEN task_id END,
           CASE WHEN target IN ('neighborhoods', 'contact_neighborhoods') THEN neighborhood_id END ORDER BY seq) AS nth
       FROM d)
-SELECT seq, target, CASE WHEN coalesce(existed, false) AND nth = 1 THEN 1 ELSE 0 END AS removed FROM x
+SELECT seq, target, CAST(CASE WHEN coalesce(existed, false) AND nth = 1 THEN 1 ELSE 0 END AS BIGINT) AS removed FROM x

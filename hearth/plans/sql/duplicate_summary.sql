@@ -1,7 +1,7 @@
 -- One-line duplicate census.
 WITH k AS (SELECT listing_key, count(*) AS n FROM listing_docs GROUP BY 1)
-SELECT coalesce(sum(n), 0) AS total_rows, count(*) FILTER (WHERE listing_key IS NOT NULL) AS distinct_keys,
+SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS total_rows, count(*) FILTER (WHERE listing_key IS NOT NULL) AS distinct_keys,
   count(*) FILTER (WHERE listing_key IS NOT NULL AND n > 1) AS duplicated_keys,
-  coalesce(sum(n - 1) FILTER (WHERE listing_key IS NOT NULL AND n > 1), 0) AS surplus_rows,
-  coalesce(sum(n) FILTER (WHERE listing_key IS NULL), 0) AS null_keys
+  CAST(coalesce(sum(n - 1) FILTER (WHERE listing_key IS NOT NULL AND n > 1), 0) AS BIGINT) AS surplus_rows,
+  CAST(coalesce(sum(n) FILTER (WHERE listing_key IS NULL), 0) AS BIGINT) AS null_keys
 FROM k
