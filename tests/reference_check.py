@@ -41,19 +41,29 @@ def normalize(rows) -> Counter:
     return Counter(tuple(_norm(v) for v in r) for r in rows)
 
 
+# Spark column types and the DuckDB types a statement must produce for them.
+SPARK_TO_DUCKDB = {"bigint": "BIGINT", "int": "INTEGER", "string": "VARCHAR", "double": "DOUBLE",
+                   "boolean": "BOOLEAN", "timestamp": "TIMESTAMP WITH TIME ZONE", "decimal(18,2)": "DECIMAL(18,2)",
+                   "array<string>": "VARCHAR[]"}
+
+
 def reference_rows(root: str, sql: str):
     con = duck(root)
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
-    return names, cur.fetchall()
+    types = [str(d[1]) for d in cur.description]
+    return names, types, cur.fetchall()
 
 
 def compare(df, root: str, sql: str) -> tuple[bool, str]:
     """(equal, message): same column names and the same multiset of rows."""
-    names, want = reference_rows(root, sql)
+    names, types, want = reference_rows(root, sql)
     got = [tuple(r) for r in df.collect()]
     if list(df.columns) != names:
         return False, f"columns differ: {df.columns} vs {names}"
+    spark_types = [SPARK_TO_DUCKDB.get(t, t) for _, t in df.dtypes]
+    if spark_types != types:
+        return False, f"types differ: {spark_types} vs {types}"
     a, b = normalize(got), normalize(want)
     if a == b:
         return True, f"{sum(a.values())} rows equal"
