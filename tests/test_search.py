@@ -61,3 +61,36 @@ def test_featured_mix_leaves_shortfalls_empty(spark):
     assert mix == {1: 3, 2: 1, 3: 5}
     mix = {r["slot"]: r["id"] for r in S.featured_mix(table(spark), "NOBODY").collect()}
     assert mix == {3: 5}
+
+
+def addresses(spark):
+    # Made-up listings with street data for the test.
+    return spark.createDataFrame([
+        listing(1, "1", {"StreetName": "Ridge Rd", "StreetNumber": "12"}, None),
+        listing(2, "2", {"StreetName": "x"}, {"STREET_NAME": "Old Ridge Way", "STREET_NUMBER": "7", "LIST_AGENT": "AG9"}),
+        listing(3, "3", {"StreetName": "Main St", "ListPrice": "150000", "LIST_AGENT": "AG9"}, None, status="NEW"),
+        listing(4, "4", {"StreetName": "RIDGE HILL", "ListPrice": "$150,000"}, None),
+    ], LISTING_SCHEMA)
+
+
+def test_address_tiers(spark):
+    exact = {(r["id"], r["tier"]) for r in S.address_search(addresses(spark), ["ridge"], "12").collect()}
+    assert exact == {(1, 1)}
+    fallback = {(r["id"], r["tier"]) for r in S.address_search(addresses(spark), ["ridge"], "99").collect()}
+    assert fallback == {(1, 2), (2, 2), (4, 2)}
+    with_agent = {(r["id"], r["tier"]) for r in S.address_search(addresses(spark), ["ridge"], "99", "AG9").collect()}
+    assert with_agent == {(2, 1), (3, 1)}
+
+
+def test_payload_search_case_and_negation(spark):
+    df = addresses(spark)
+    assert sorted(r["id"] for r in S.payload_search(df, ["ridge"]).collect()) == []
+    assert sorted(r["id"] for r in S.payload_search(df, ["ridge"], ignore_case=True).collect()) == [1, 2, 4]
+    assert sorted(r["id"] for r in S.payload_search(df, ["Ridge", "Main"], negate=True).collect()) == [4]
+    assert sorted(r["id"] for r in S.payload_search(df, ["STREET_NUM_ER"]).collect()) == [2]
+
+
+def test_price_band_with_status(spark):
+    df = addresses(spark)
+    assert [r["id"] for r in S.price_band(df, 100_000, 200_000).collect()] == [3]
+    assert [r["id"] for r in S.price_band(df, 100_000, 200_000, "ACT").collect()] == []
