@@ -38,3 +38,28 @@ def test_no_python_udfs_in_plans(spark, sf001):
 def test_snapshot_filter_reaches_the_scan(spark, sf001):
     plan = _plan(feeds.town_market_summary(spark, sf001))
     assert "PushedFilters: [IsNotNull(snapshot_id), EqualTo(snapshot_id," in plan
+
+
+def test_positions_inside_a_hot_group(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from hearth.operators.crm import contact_timeline
+
+    base = dt.datetime(2026, 1, 1)
+    # one contact holds most events; the rows are spread over several partitions
+    events = (spark.range(0, 6000, numPartitions=7)
+              .select(F.col("id"), F.when(F.col("id") % 10 == 0, F.col("id") % 7).otherwise(F.lit(1)).alias("contact_id"),
+                      F.lit("call").alias("event_type"), F.lit("t").alias("title"),
+                      (F.lit(base) + F.make_interval(mins=(F.col("id") % 500).cast("int"))).alias("created_at")))
+    rows = contact_timeline(events).collect()
+    by_contact = {}
+    for r in rows:
+        by_contact.setdefault(r["contact_id"], []).append(r)
+    for contact, items in by_contact.items():
+        items.sort(key=lambda r: r["position"])
+        assert [r["position"] for r in items] == list(range(1, len(items) + 1)), contact
+        keys = [(r["created_at"], r["id"]) for r in items]
+        assert keys == sorted(keys, reverse=True), contact
+    assert len(rows) == 6000
