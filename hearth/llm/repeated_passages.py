@@ -92,7 +92,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def _slot(anchors: np.ndarray) -> np.ndarray:
-    return (anchors >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
+    """Anchors are the least hashes of their windows, so they are spread again before they are cut."""
+    return (mix(anchors) >> np.uint64(64 - SLOT_BITS)).astype(np.int32)
 
 
 def _anchor_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
