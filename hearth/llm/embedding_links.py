@@ -16,17 +16,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearth.llm.grouping import comparison_cells, connected_components, linked_labels
+from hearth.llm.grouping import comparison_cells, connected_components, joined_labels
 from hearth.llm.text_arrays import mix
 from hearth.session import checkpoint_root
 
 COSINE = 0.95
 RECALL = 0.998  # share of pairs at exactly COSINE that the bundles and the count let through
 WINDOW = 3.0  # half width of a window, in standard deviations of a pair at COSINE
-CELL = 1500
+CELL, TASK_ROWS = 1500, 10_000  # members compared with each other, and rows of many such cells in one task
 
 
 def plan(rows: int, cosine: float = COSINE, recall: float = RECALL) -> tuple[int, int]:
@@ -78,7 +79,7 @@ def link_embeddings(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     unique = classes.select(F.col("first").alias("id"), F.size("v").alias("dims"), "v", "copies")
 
     lines, bundles = plan(unique.count(), cosine)
-    schema_links = "id long, links long, label long"
+    window, counted = WINDOW * math.sqrt(2 - 2 * cosine), min(64, lines * bundles)
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -89,37 +90,52 @@ def link_embeddings(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
                 keys = _runs(v @ directions(d, lines * bundles) > 0, lines, bundles) ^ np.int64(d)
                 yield pa.record_batch({"bucket": keys.ravel(), "id": np.repeat(ids[own], bundles)})
 
-    def compare(cell: pa.Table) -> pa.Table:
-        (left,), (right,), (bucket,) = (set(cell.column(c).to_pylist()) for c in ("left", "right", "bucket"))
-        ids, part, copies = (cell.column(c).to_numpy() for c in ("id", "part", "copies"))
-        v = _unit(np.stack(cell.column("v").to_numpy()))
-        spots = v @ directions(v.shape[1], lines * bundles)
-        keys = _runs(spots > 0, lines, bundles) ^ np.int64(v.shape[1])
-        mine = int(np.flatnonzero((keys == bucket).all(axis=0))[0])
-        window = WINDOW * math.sqrt(2 - 2 * cosine)
-        counted = min(64, lines * bundles)
-        near = np.zeros((len(ids), len(ids)), np.uint8)
-        for k in range(counted):
-            near += np.abs(spots[:, k, None] - spots[None, :, k]) <= window
-        near = near >= least_collisions(counted)
-        np.fill_diagonal(near, False)
-        if left != right:
-            near &= part[:, None] != part[None, :]
-        i, j = np.nonzero(np.triu(near))
-        i, j = (x[np.einsum("nd,nd->n", v[i], v[j]) >= cosine] for x in (i, j))
-        near[:] = False
-        near[i, j] = near[j, i] = True
-        labels = ids[linked_labels(near)]
-        # A pair that met in an earlier bundle was counted there.
-        new = ~(keys[i, :mine] == keys[j, :mine]).any(axis=1)
-        links = np.bincount(i[new], copies[j[new]], len(ids)) + np.bincount(j[new], copies[i[new]], len(ids))
-        told = near.any(axis=1)
-        return pa.table({"id": ids[told], "links": links[told].astype(np.int64), "label": labels[told]})
+    def compare(task: pa.Table) -> pa.Table:
+        """Links among the members of each cell; a task holds many cells."""
+        task = task.sort_by([(c, "ascending") for c in ("dims", "bucket", "left", "right", "id")])
+        found = []
+        for d in set(task["dims"].to_pylist()):
+            rows = task.filter(pc.equal(task["dims"], d))
+            bucket, left, right, part, copies, ids = (rows[c].to_numpy() for c in ("bucket", "left", "right", "part", "copies", "id"))
+            _, first, which = np.unique(ids, return_index=True, return_inverse=True)
+            v = _unit(np.stack(rows["v"].take(pa.array(first)).to_numpy()))
+            spots = v @ directions(d, lines * bundles)
+            keys = _runs(spots > 0, lines, bundles) ^ np.int64(d)
+            mine = (keys[which] == bucket[:, None]).argmax(axis=1)
+            cell = np.cumsum((np.diff(bucket, prepend=bucket[:1]) != 0) | (np.diff(left, prepend=left[:1]) != 0)
+                             | (np.diff(right, prepend=right[:1]) != 0))
+            near, spots = [], spots[:, :counted].astype(np.float32)
+            for step in range(1, len(ids)):
+                i = np.flatnonzero(cell[step:] == cell[:-step])
+                if not len(i):
+                    break
+                j = i + step
+                fit = (left[i] == right[i]) | (part[i] != part[j])
+                i, j = i[fit], j[fit]
+                meet = (np.abs(spots[which[i]] - spots[which[j]]) <= window).sum(axis=1) >= least_collisions(counted)
+                i, j = i[meet], j[meet]
+                close = np.einsum("nd,nd->n", v[which[i]], v[which[j]]) >= cosine
+                near.append((i[close], j[close]))
+            if not near:
+                continue
+            i, j = (np.concatenate(x) for x in zip(*near))
+            # A pair that met in an earlier bundle is counted there.
+            same = (keys[which[i]] == keys[which[j]]).argmax(axis=1)
+            new = same == mine[i]
+            a, b = which[i], which[j]
+            n = len(first)
+            links = np.bincount(a[new], copies[j[new]], n) + np.bincount(b[new], copies[i[new]], n)
+            labels = joined_labels(a, b, n)
+            told = np.unique(np.concatenate([a, b]))
+            found.append(pa.table({"id": ids[first][told], "links": links[told].astype(np.int64), "label": ids[first][labels[told]]}))
+        return pa.concat_tables(found) if found else pa.table({c: pa.array([], pa.int64()) for c in ("id", "links", "label")})
 
     runs = unique.select("id", "dims", "v").mapInArrow(spread, "bucket long, id long")
     sizes = runs.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    cells = comparison_cells(runs.join(sizes, "bucket"), CELL).join(unique.select("id", "v", "copies"), "id")
-    found = cells.groupBy("bucket", "left", "right").applyInArrow(compare, schema_links).checkpoint()
+    cells = comparison_cells(runs.join(sizes, "bucket"), CELL).checkpoint()
+    tasks = 1 + cells.count() // TASK_ROWS
+    cells = cells.withColumn("task", F.pmod(F.xxhash64("bucket", "left", "right"), F.lit(tasks))).join(unique, "id")
+    found = cells.groupBy("task").applyInArrow(compare, "id long, links long, label long").checkpoint()
 
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select(F.col("id").alias("a"), F.col("label").alias("b")))

@@ -65,15 +65,16 @@ def comparison_cells(members: DataFrame, max_rows: int = CELL_ROWS) -> DataFrame
             .drop("other"))
 
 
-def linked_labels(near: np.ndarray) -> np.ndarray:
-    """Smallest row index that each row reaches over a symmetric boolean link matrix."""
-    labels = np.arange(len(near))
+def joined_labels(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+    """Smallest index that each of ``n`` items reaches over the links ``a[k] - b[k]``."""
+    labels = np.arange(n)
     while True:
-        lowest = np.minimum(labels, np.where(near, labels[None, :], len(near)).min(axis=1, initial=len(near)))
-        lowest = lowest[lowest]
-        if (lowest == labels).all():
+        before = labels.copy()
+        np.minimum.at(labels, a, labels[b])
+        np.minimum.at(labels, b, labels[a])
+        labels = labels[labels]
+        if (labels == before).all():
             return labels
-        labels = lowest
 
 
 class KeyFilter:
