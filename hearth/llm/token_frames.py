@@ -36,6 +36,7 @@ from hearth.session import checkpoint_root, new_work_dir
 FRAME_IDS = 1 << 16
 INDEX_MAGIC, TABLE_MAGIC, SEEKABLE = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 INDEX_END, TABLE_END = "<QIQ", "<IBI"
+ENCODED_BYTES = 6 << 20  # text encoded at once
 CACHE_PIECES = 3_000_000  # pieces whose ids a task remembers, about 100 MB
 SPACE, WORD, NUMBER, OTHER, UNSURE = range(5)
 
@@ -233,7 +234,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
 
         def coded() -> Iterator[tuple[int | None, bytes]]:
             for whole in batches:
-                for batch in slices(whole, "text"):
+                for batch in slices(whole, "text", ENCODED_BYTES):
                     for doc_id, ids in zip(batch.column("id").to_pylist(), coder.encode(batch.column("text").to_pylist())):
                         yield doc_id, ids.tobytes() + end
 
