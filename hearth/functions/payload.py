@@ -68,6 +68,16 @@ def payload_mentions(term: str, ignore_case: bool = False) -> Column:
     return map_mentions(data_map(), pattern, ignore_case) | map_mentions(raw_map(), pattern, ignore_case)
 
 
+def payload_contains(text: str) -> Column:
+    """``text`` occurs as it stands, case-sensitively, in a key or value of ``data`` or ``raw``."""
+    def found(m: Column) -> Column:
+        hit = F.exists(F.map_keys(m), lambda k: k.contains(text)) | F.exists(
+            F.map_values(m), lambda v: F.coalesce(v.contains(text), F.lit(False)))
+        return F.coalesce(hit, F.lit(False))
+
+    return found(data_map()) | found(raw_map())
+
+
 def payload_mentions_any(terms: Sequence[str], ignore_case: bool = False) -> Column:
     """Any of the terms occurs in the payload."""
     out = F.lit(False)

@@ -169,7 +169,7 @@ def payload_key_frequency(listings: DataFrame, n: int = 15) -> DataFrame:
 def agent_portfolio(listings: DataFrame, agent_id: str) -> DataFrame:
     """Rows mentioning the agent anywhere in the payload, per property type, with sorted keys."""
     ptype = F.coalesce(P.raw("PROPERTY_TYPE"), P.data("PROPERTY_TYPE"), F.lit("Unknown"))
-    return (listings.filter(P.payload_mentions(agent_id))
+    return (listings.filter(P.payload_contains(agent_id))
             .groupBy(ptype.alias("property_type"))
             .agg(F.count(F.lit(1)).alias("rows"), F.sort_array(F.collect_list("listing_key")).alias("keys")))
 

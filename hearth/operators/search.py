@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hearth.functions import payload as P
 from hearth.functions.status import SOLD_CODE, category
-from hearth.functions.text import contains_like, digits_int, like_term, nonempty, plain_decimal, strip
+from hearth.functions.text import contains_like, digits_int, nonempty, plain_decimal, strip
 from hearth.operators.ranking import newest_first, page, top_ranked
 
 MAX_SEARCH_LIMIT = 50_000
@@ -228,7 +228,7 @@ def address_search(listings: DataFrame, streets: Sequence[str], number: str,
     house = F.when(P.raw_map().isNotNull(), P.raw("STREET_NUMBER")).otherwise(P.data("StreetNumber"))
     street_hit = F.lit(False)
     for s in streets:
-        street_hit = street_hit | F.coalesce(street.ilike(like_term(s)), F.lit(False))
+        street_hit = street_hit | F.coalesce(F.lower(street).contains(s.lower()), F.lit(False))
     exact = street_hit & F.coalesce(house == number, F.lit(False))
     if agent_id is not None:
         exact = exact | F.coalesce(P.raw("LIST_AGENT") == agent_id, F.lit(False)) \
@@ -288,7 +288,7 @@ def featured_listings(listings: DataFrame, agent_id: str, n: int = 6) -> DataFra
 def featured_mix(listings: DataFrame, agent_id: str, own: int = 2, other: int = 1) -> DataFrame:
     """The newest ``own`` listings mentioning the agent, then the newest ``other`` not mentioning it."""
     flagged = listings.select("id", "listing_key", "updated_at",
-                              P.payload_mentions(agent_id).alias("mentions"))
+                              P.payload_contains(agent_id).alias("mentions"))
     order = [*newest_first(), F.col("id").asc()]
     mine = top_ranked(flagged.filter(F.col("mentions")), order, own, "slot")
     rest = top_ranked(flagged.filter(~F.col("mentions")), order, other, "slot")

@@ -46,8 +46,8 @@ def contact_note_entries(spark: SparkSession, root: str) -> DataFrame:
     return C.note_entries(read_table(spark, root, TB.CRM_CONTACTS))
 
 
-def contact_search(spark: SparkSession, root: str, search: str | None = "an", sort: str = "last_name",
-                   order: str = "asc", limit: int = 25, offset: int = 0) -> DataFrame:
+def contact_search(spark: SparkSession, root: str, search: str | None = None, sort: str = "updated_at",
+                   order: str = "desc", limit: int = 25, offset: int = 0) -> DataFrame:
     return C.search_contacts(read_table(spark, root, TB.CRM_CONTACTS), search, sort, order, limit, offset)
 
 

@@ -24,17 +24,17 @@ def _agent(listings: DataFrame, agent_id: str | None) -> str | None:
     return agent_id if agent_id is not None else search.busiest_agent(listings)
 
 
-def listing_search(spark: SparkSession, root: str, city=None, state=None, min_price=100_000,
-                   max_price=300_000, bedrooms=3, bathrooms=None, status=None, exclude_sold=True,
+def listing_search(spark: SparkSession, root: str, city=None, state=None, min_price=None,
+                   max_price=None, bedrooms=None, bathrooms=None, status=None, exclude_sold=False,
                    featured_agent: str | None = None, limit: int = 25_000, offset: int = 0) -> DataFrame:
-    """Main search; by default unsold listings at 100k-300k with 3+ bedrooms, featured agent first."""
+    """Main search, featured agent first; only the filters that are given apply."""
     listings = listing_table(spark, root)
     return search.search_listings(listings, city, state, min_price, max_price, bedrooms, bathrooms, status,
                                   exclude_sold, _agent(listings, featured_agent), limit, offset)
 
 
-def card_search(spark: SparkSession, root: str, city=None, min_price=200_000, max_price=600_000,
-                bedrooms=3, agent_id=None, limit: int = 50) -> DataFrame:
+def card_search(spark: SparkSession, root: str, city=None, min_price=None, max_price=None,
+                bedrooms=None, agent_id=None, limit: int = 50) -> DataFrame:
     """Second search form over raw-or-payload values, newest first, as cards."""
     return search.search_cards(listing_table(spark, root), city, min_price, max_price, bedrooms, agent_id, limit)
 
@@ -140,14 +140,14 @@ def status_consistency(spark: SparkSession, root: str, top: int | None = 10) ->
     return audit.status_consistency(listing_table(spark, root), top)
 
 
-def search_cap_status_split(spark: SparkSession, root: str, cap: int = 1_000,
+def search_cap_status_split(spark: SparkSession, root: str, cap: int = 25_000,
                             featured_agent: str | None = None) -> DataFrame:
-    """Status pairs inside and beyond the search's row cap (a small cap keeps both parts populated)."""
+    """Status pairs inside and beyond the search's row cap."""
     listings = listing_table(spark, root)
     return audit.cap_analysis(listings, cap, _agent(listings, featured_agent))
 
 
-def sold_search_position(spark: SparkSession, root: str, cap: int = 1_000, featured_agent: str | None = None,
+def sold_search_position(spark: SparkSession, root: str, cap: int = 25_000, featured_agent: str | None = None,
                          among: str = "all") -> DataFrame:
     listings = listing_table(spark, root)
     return audit.sold_rank_position(listings, cap, _agent(listings, featured_agent), among)

@@ -10,13 +10,14 @@ run log) become visible together or not at all.  One writer at a time.
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
 class TableStore:
-    """Tables under ``root``: data in ``v{n}/{table}``, commits in ``_commits/{n:09d}.json``."""
+    """Tables under ``root``: data in ``v{n}-{attempt}/{table}``, commits in ``_commits/{n:09d}.json``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -70,19 +71,26 @@ class TableStore:
         """Write the given tables as the next version and commit them together.
 
         Tables not given keep their previous version.  The data is written
-        before the marker, so a failed job leaves no visible change.
+        before the marker, so a failed job leaves no visible change.  Each attempt
+        writes to its own folder, and the marker gets its name once it is complete,
+        so a job can be run again after a failure at any point.
         """
         current = self.commit_info()
         version = current["version"] + 1
+        attempt = uuid.uuid4().hex[:12]
         locations = dict(current["tables"])
         for name, df in tables.items():
-            path = f"{self.root}/v{version}/{name}"
+            path = f"{self.root}/v{version}-{attempt}/{name}"
             df.write.mode("errorifexists").parquet(path)
             locations[name] = path
         marker = {"version": version, "tables": locations, "info": info or {}}
-        out = self._fs.create(self._Path(f"{self.root}/_commits/{version:09d}.json"), False)
+        final = self._Path(f"{self.root}/_commits/{version:09d}.json")
+        draft = self._Path(f"{self.root}/_commits/_{version:09d}-{attempt}")
+        out = self._fs.create(draft, False)
         try:
             out.write(bytearray(json.dumps(marker, default=str).encode("utf-8")))
         finally:
             out.close()
+        if self._fs.exists(final) or not self._fs.rename(draft, final):
+            raise RuntimeError(f"version {version} of {self.root} was committed by another writer")
         return version

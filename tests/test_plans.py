@@ -5,11 +5,14 @@ from __future__ import annotations
 from hearth.plans import crm, feeds, listings, sync
 
 
+FAMILY_HOMES = {"min_price": 100_000, "max_price": 300_000, "bedrooms": 3, "exclude_sold": True}
+
+
 def test_pages_partition_the_search(spark, sf001):
-    whole = [r["id"] for r in listings.listing_search(spark, sf001, limit=50_000).orderBy("position").collect()]
+    whole = [r["id"] for r in listings.listing_search(spark, sf001, **FAMILY_HOMES, limit=50_000).orderBy("position").collect()]
     pages = []
     for offset in range(0, len(whole) + 40, 40):
-        page = listings.listing_search(spark, sf001, limit=40, offset=offset).orderBy("position").collect()
+        page = listings.listing_search(spark, sf001, **FAMILY_HOMES, limit=40, offset=offset).orderBy("position").collect()
         assert all(r["position"] == offset + i + 1 for i, r in enumerate(page))
         pages += [r["id"] for r in page]
     assert pages == whole
