@@ -2,7 +2,8 @@
 
 Each page is read once into text blocks and hashes of its element subtrees.  Spark
 counts on how many different pages of a host each subtree stands; those on a large
-share of them are the site's template and are left out.  Elements whose tag or
+share of them are the site's template and are left out, except in a part that the
+page itself marks as its article.  Elements whose tag or
 class names them as navigation, adverts, forms, notices or comments are left out
 on any page, since their content may differ from page to page.
 """
@@ -134,17 +135,20 @@ def _key(host: str, digest: int) -> int:
 
 
 def main_text(source: str, host: str = "", template: np.ndarray | None = None) -> str:
-    """Blocks of the page's main part, or of the whole page if it marks none, without template subtrees."""
+    """Blocks of the page's main part or, if it marks none, of the whole page without template subtrees.
+
+    A marked main part stays whole, since articles of a site may share a title or an opening.
+    """
     blocks, trees = read_page(source)
+    if any(b[1] for b in blocks):
+        return "\n".join(b[0] for b in blocks if b[1])
     keep = np.ones(len(blocks), bool)
     if template is not None and len(template) and trees:
         keys = np.array([_key(host, t[0]) for t in trees], np.int64)
         spot = np.minimum(np.searchsorted(template, keys), len(template) - 1)
         for k in np.flatnonzero(template[spot] == keys):
             keep[trees[k][1]:trees[k][2]] = False
-    kept = [b for b, k in zip(blocks, keep) if k]
-    chosen = [b for b in kept if b[1]] if any(b[1] for b in blocks) else kept
-    return "\n".join(b[0] for b in chosen)
+    return "\n".join(b[0] for b, k in zip(blocks, keep) if k)
 
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,16 +20,18 @@ def test_one_page():
 
 def test_site_template_is_left_out(spark):
     def page(i: int, host: str) -> tuple:
-        return (i, f"http://{host}/{i}", f"<body><div><p>Follow us every day</p></div><article><p>Story {i}</p><div><p>Read our guide</p></div></article></body>", "x")
+        return (i, f"http://{host}/{i}", f"<body><div><p>Follow us every day</p></div><div><p>Story {i}</p><div><p>Read our guide</p></div></div></body>", "x")
 
     rows = [page(i, "a.example") for i in range(20)] + [page(i, "b.example") for i in range(100, 103)]
     rows += [(i, "http://c.example/", "<article><p>Copied story</p></article>", None) for i in range(200, 230)]  # copies of one page are no template
+    rows += [(i, f"http://d.example/{i}", f"<p>Top</p><article><h1>Daily news</h1><p>Item {i}</p></article>", None) for i in range(400, 420)]
     rows += [(300, None, None, None), (301, "http://[bad", "<article>ok</article>", None)]
     got = {r.page_id: r.main_text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string, main_text string")).collect()}
     assert len(got) == len(rows)
     assert all(got[i] == f"Story {i}" for i in range(20))
-    assert all(got[i] == f"Story {i}\nRead our guide" for i in range(100, 103))
+    assert all(got[i] == f"Follow us every day\nStory {i}\nRead our guide" for i in range(100, 103))
     assert all(got[i] == "Copied story" for i in range(200, 230))
+    assert all(got[i] == f"Daily news\nItem {i}" for i in range(400, 420))  # an article keeps a title that recurs
     assert (got[300], got[301]) == ("", "ok")
 
 
