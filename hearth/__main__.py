@@ -1,10 +1,11 @@
 """Run one job over a table folder from the command line.
 
-    python -m hearth JOB ROOT [--out PATH] [--master local[8]] [--show N]
+    python -m hearth JOB ROOT [--out PATH] [--store DIR] [--master local[8]] [--show N]
 
 JOB is a job name from ``hearth.plans`` or ``hearth.streaming`` (for example
 ``listing_search`` or ``snapshot_sync``); its result is shown, or written as
-Parquet to ``--out``.
+Parquet to ``--out``.  ROOT may also be a store that an earlier job published
+to; ``--store`` names the store for jobs that change tables.
 """
 
 from __future__ import annotations
@@ -30,13 +31,14 @@ def find_job(name: str):
 def main() -> None:
     parser = argparse.ArgumentParser(prog="python -m hearth", description=__doc__.splitlines()[0])
     parser.add_argument("job")
-    parser.add_argument("root", help="folder holding the tables as NAME.parquet")
+    parser.add_argument("root", help="folder holding the tables as NAME.parquet, or a table store")
     parser.add_argument("--out", help="write the result as Parquet here instead of showing it")
+    parser.add_argument("--store", help="publish the changed tables to this store")
     parser.add_argument("--master", default="local[8]")
     parser.add_argument("--show", type=int, default=20)
     args = parser.parse_args()
     spark = build_session(master=args.master)
-    result = find_job(args.job)(spark, args.root)
+    result = find_job(args.job)(spark, args.root, **({"store_dir": args.store} if args.store else {}))
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

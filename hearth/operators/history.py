@@ -22,6 +22,35 @@ def snapshot_states(lines: DataFrame) -> DataFrame:
     return last_line_per_key(keyed(lines), ["snapshot_id", "list_no"])
 
 
+def town_flow(states: DataFrame, marked: Sequence[int]) -> DataFrame:
+    """Per marked snapshot and town: listings there, and those that arrived, returned, left or sold since the one before.
+
+    A key has one row per snapshot, so the window over its stay in a town is short.
+    A listing counts as sold when it left and its last status there was a sold code.
+    """
+    ids, last = F.array(*[F.lit(s).cast("long") for s in sorted(marked)]), len(marked) - 1
+    rows = states.select("list_no", "town_num", _index(marked).alias("idx"),
+                         F.coalesce(strip(F.col("status")).isin("SOLD", "SLD"), F.lit(False)).alias("is_sold"))
+    stay = Window.partitionBy("list_no", "town_num").orderBy("idx")
+    before, after = F.lag("idx").over(stay), F.lead("idx").over(stay)
+    moves = rows.select("town_num", "idx", "is_sold", before.isNotNull().alias("known"),
+                        F.coalesce(before == F.col("idx") - 1, F.lit(False)).alias("stayed"),
+                        ((F.col("idx") < last) & F.coalesce(after != F.col("idx") + 1, F.lit(True))).alias("leaves"))
+
+    def event(shift: int, **flags: Column) -> Column:
+        names = ("listings", "arrived", "returned", "left_market", "sold")
+        return F.struct((F.col("idx") + shift).alias("at"),
+                        *[flags.get(n, F.lit(False)).cast("long").alias(n) for n in names])
+
+    present = event(0, listings=F.lit(True), arrived=~F.col("stayed"), returned=~F.col("stayed") & F.col("known"))
+    gone = event(1, left_market=F.lit(True), sold=F.col("is_sold"))
+    events = moves.select("town_num", F.inline(F.when(F.col("leaves"), F.array(present, gone)).otherwise(F.array(present))))
+    counted = events.groupBy("at", "town_num").agg(
+        *[F.sum(n).alias(n) for n in ("listings", "arrived", "returned", "left_market", "sold")])
+    return counted.select(F.get(ids, F.col("at")).alias("snapshot_id"), "town_num", "listings", "arrived", "returned",
+                          "left_market", "sold")
+
+
 def _index(snapshot_ids: Sequence[int]) -> Column:
     # marked snapshots are few (one per feed day): a literal map id -> position
     pairs = []

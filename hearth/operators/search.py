@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hearth.functions import payload as P
 from hearth.functions.status import SOLD_CODE, category
 from hearth.functions.text import contains_like, digits_int, nonempty, plain_decimal, strip
-from hearth.operators.ranking import newest_first, page, top_ranked
+from hearth.operators.ranking import all_ranked, newest_first, page, top_ranked
 
 MAX_SEARCH_LIMIT = 50_000
 MAX_CARD_LIMIT = 100
@@ -78,6 +78,35 @@ def search_listings(listings: DataFrame, city=None, state=None, min_price=None,
     return page(hits, order, limit, offset).select("position", "id", "listing_key", "updated_at", "is_featured")
 
 
+def search_pages(listings: DataFrame, featured_agent: str | None, limit: int, **filters) -> DataFrame:
+    """All matches of the main search with their page of ``limit`` rows and their position over all pages.
+
+    One distributed sort numbers the matches, instead of one search per page.
+    """
+    hits = listings.filter(search_filter(**filters)).select(
+        "id", "listing_key", "updated_at", is_featured(featured_agent).alias("is_featured"))
+    ranked = all_ranked(hits, [F.col("is_featured").desc(), *newest_first(), F.col("id").asc()], "position", "long")
+    number = F.floor((F.col("position") - 1) / limit).cast("long") + 1
+    return ranked.select(number.alias("page"), "position", "id", "listing_key", "updated_at", "is_featured")
+
+
+def browse_orders(neighborhoods: DataFrame, listings: DataFrame, runs: DataFrame, n_listings: int = 5,
+                  n_runs: int = 10) -> DataFrame:
+    """Three ordered sections: all neighborhoods by name, the first listings by id, the latest runs oldest first."""
+    def section(name: str, rows: DataFrame, row_id: str, label: str, at: str) -> DataFrame:
+        return rows.select(F.lit(name).alias("section"), "position", F.col(row_id).alias("id"),
+                           F.col(label).alias("label"), F.col(at).alias("at"))
+
+    by_name = all_ranked(neighborhoods.select("id", "name", "created_at"),
+                         [F.col("name").asc_nulls_last(), F.col("id").asc()], "position")
+    first = top_ranked(listings.select("id", "listing_key", "updated_at"), [F.col("id").asc()], n_listings, "position")
+    latest = runs.select("run_id", "status", "started_at").orderBy(F.desc("started_at"), F.desc("run_id")).limit(n_runs)
+    shown = top_ranked(latest, [F.col("started_at").asc(), F.col("run_id").asc()], n_runs, "position")
+    return (section("neighborhoods", by_name, "id", "name", "created_at")
+            .unionByName(section("listings", first, "id", "listing_key", "updated_at"))
+            .unionByName(section("runs", shown, "run_id", "status", "started_at")))
+
+
 def _either(raw_value: Column, data_value: Column, test) -> Column:
     return F.coalesce(test(raw_value), F.lit(False)) | F.coalesce(test(data_value), F.lit(False))
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.operators import crm as C
-from hearth.session import new_work_dir
+from hearth.session import checkpoint_root, new_work_dir
 from hearth.sources import tables as TB
 from hearth.sources.store import TableStore
 from hearth.sources.tables import read_table
@@ -267,3 +267,33 @@ def crm_request_batch(spark: SparkSession, root: str, now=None, store_dir: str |
                   | {"rejected_requests": _rejects(checked), "request_outcomes": checked.select(
                       "seq", "target", "op", "accepted", "reason")}, {"job": "crm_batch"})
     return outcome_counts(store.read("request_outcomes"))
+
+
+def crm_record_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Contacts and neighborhoods that the change requests name, with the ids that do not exist."""
+    t = load_crm(spark, root)
+    return C.record_lookup(t["requests"], t["contacts"], t["neighborhoods"])
+
+
+def crm_task_patch_aliases(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    """Apply the journal's task patches by their public field names and report the patched tasks."""
+    checkpoint_root(spark)
+    tasks = read_table(spark, root, TB.CRM_TASKS)
+    checked = C.journal_task_patches(read_table(spark, root, TB.CRM_JOURNAL), tasks).checkpoint()
+    accepted = checked.filter(F.col("reason").isNull())
+    patched, _ = C.patch_table(tasks, accepted, "task_id", C.TASK_PATCH)
+    store = _store(spark, store_dir, "taskpatch")
+    store.publish({TB.CRM_TASKS: patched, "rejected_requests": checked.filter(F.col("reason").isNotNull())},
+                  {"job": "task_patches"})
+    ignored = accepted.groupBy(F.col("task_id").alias("id")).agg(F.sum("ignored").alias("ignored"))
+    return store.read(TB.CRM_TASKS).join(ignored, "id").select(
+        "id", "title", "notes", "due_at", "priority", "status", "ignored")
+
+
+def contact_merge(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    """Merge contacts that share an email or phone, with their tasks, events and neighborhoods, in one commit."""
+    checkpoint_root(spark)
+    tables, report = C.merge_contacts({k: read_table(spark, root, v) for k, v in STORE_NAMES.items()})
+    store = _store(spark, store_dir, "merge")
+    store.publish({STORE_NAMES[k]: v for k, v in tables.items()} | {"merged_contacts": report}, {"job": "contact_merge"})
+    return store.read("merged_contacts")

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from hearth.operators import feed_checks as FC
 from hearth.operators import history as H
+from hearth.operators import places
 from hearth.sources import tables as TB
 from hearth.sources.feeds import (FILE_ORDER, keyed, last_line_per_key, marked_snapshots, marker_time,
                                   newest_marked_snapshot, previous_marked_snapshot, read_snapshot_files,
                                   snapshot_lines)
-from hearth.session import new_work_dir
+from hearth.session import checkpoint_root, new_work_dir
 from hearth.sources.store import TableStore
 from hearth.sources.tables import read_table
 
@@ -142,6 +143,30 @@ def price_quantiles_by_town(spark: SparkSession, root: str, snapshot: int | None
     return H.price_quantiles(_snapshot_states(spark, root, snapshot))
 
 
+def town_inventory_flow(spark: SparkSession, root: str) -> DataFrame:
+    """Listings per town and completed snapshot, with arrivals, returns, departures and sales since the one before."""
+    states, marked = _marked_states(spark, root)
+    return H.town_flow(states, marked)
+
+
+def comparable_listings(spark: SparkSession, root: str, snapshot: int | None = None, n: int = 5,
+                        within_km: float = 5.0) -> DataFrame:
+    """Nearest comparable listings of every priced sale listing of a snapshot, for pricing advice."""
+    checkpoint_root(spark)
+    return places.comparable_listings(_snapshot_states(spark, root, snapshot), n, within_km)
+
+
+def contact_area_listings(spark: SparkSession, root: str, snapshot: int | None = None) -> DataFrame:
+    """Listings inside each contact's neighborhoods, marked new or cheaper since the snapshot before, for alert mails."""
+    files = read_table(spark, root, TB.FEED_FILES)
+    s = _snapshot(files, snapshot)
+    p = previous_marked_snapshot(files, s)
+    before = _snapshot_states(spark, root, p) if p is not None else None
+    return places.contact_area_listings(
+        _snapshot_states(spark, root, s), before, read_table(spark, root, TB.CRM_NEIGHBORHOODS),
+        read_table(spark, root, TB.CRM_LINKS), read_table(spark, root, TB.CRM_CONTACTS))
+
+
 LANDING_SCHEMA = ("snapshot_id bigint, file_name string, file_path string, landed_at timestamp, "
                   "outcome string, marker_at timestamp")
 

@@ -33,6 +33,20 @@ def listing_search(spark: SparkSession, root: str, city=None, state=None, min_pr
                                   exclude_sold, _agent(listings, featured_agent), limit, offset)
 
 
+def listing_search_paged(spark: SparkSession, root: str, city=None, state=None, bathrooms=None,
+                         featured_agent: str | None = None, limit: int = 20) -> DataFrame:
+    """Every page of the main search, as a client sees them that pages to the end."""
+    listings = listing_table(spark, root)
+    return search.search_pages(listings, _agent(listings, featured_agent), limit, city=city, state=state,
+                               bathrooms=bathrooms)
+
+
+def browse_orders(spark: SparkSession, root: str, n_listings: int = 5, n_runs: int = 10) -> DataFrame:
+    """Start page of the admin view: neighborhoods by name, the first listings by id and the latest sync runs."""
+    return search.browse_orders(read_table(spark, root, TB.CRM_NEIGHBORHOODS), listing_table(spark, root),
+                                read_table(spark, root, TB.SYNC_RUNS), n_listings, n_runs)
+
+
 def card_search(spark: SparkSession, root: str, city=None, min_price=None, max_price=None,
                 bedrooms=None, agent_id=None, limit: int = 50) -> DataFrame:
     """Second search form over raw-or-payload values, newest first, as cards."""
@@ -157,6 +171,11 @@ def load_time_histogram(spark: SparkSession, root: str, unit: str = "minute") ->
     return audit.load_histogram(listing_table(spark, root), unit)
 
 
+def load_time_histogram_second(spark: SparkSession, root: str) -> DataFrame:
+    """Listing rows per second of their update time, in order of time, to tell one load from two."""
+    return load_time_histogram(spark, root, "second")
+
+
 def provenance_counts(spark: SparkSession, root: str) -> DataFrame:
     return audit.provenance_counts(listing_table(spark, root))
 

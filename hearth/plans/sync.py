@@ -9,8 +9,10 @@ the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+import logging
 import time
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -247,20 +249,30 @@ def manifest_after(store: TableStore, feed_files: DataFrame, snapshot: int, read
     return old.join(new.select("file_name"), "file_name", "left_anti").unionByName(new)
 
 
+def run_log(spark: SparkSession, store: TableStore) -> DataFrame:
+    """Every attempt logged in the store so far, successful or not."""
+    return store.read(TB.SYNC_RUNS, schema=spark.createDataFrame([], RUNS_SCHEMA).schema)
+
+
+def with_run(spark: SparkSession, store: TableStore, started_at, started: float, error: str | None, trigger: str,
+             snapshot: int | None, counts: dict) -> DataFrame:
+    """The store's run log with one more attempt; it failed if ``error`` is given."""
+    log = run_log(spark, store)
+    run_id = (log.agg(F.max("run_id").alias("m")).first()["m"] or 0) + 1
+    record = (run_id, started_at, float(time.time() - started), "failed" if error else "success", error, trigger,
+              snapshot, counts.get("create", 0), counts.get("update", 0), counts.get("mark_sold", 0))
+    return log.unionByName(spark.createDataFrame([record], RUNS_SCHEMA))
+
+
 def commit_sync(spark: SparkSession, store: TableStore, feed_files: DataFrame, result: SyncResult, now,
                 started: float, trigger: str = "scheduled", extra_tables: dict | None = None) -> int:
     """Publish table, change set, manifest and run record of one sync together."""
     counts = {r["op"]: r["count"] for r in result.changes.groupBy("op").count().collect()}
-    runs = store.read("runs", schema=spark.createDataFrame([], RUNS_SCHEMA).schema)
-    run_id = (runs.agg(F.max("run_id").alias("m")).first()["m"] or 0) + 1
-    record = spark.createDataFrame(
-        [(run_id, now, float(time.time() - started), "success", None, trigger, result.snapshot_id,
-          counts.get("create", 0), counts.get("update", 0), counts.get("mark_sold", 0))], RUNS_SCHEMA)
     tables = {
         TB.LISTING_TABLE: result.table,
         "sync_changes": result.changes,
         "file_manifest": manifest_after(store, feed_files, result.snapshot_id, result.files_read, now),
-        "runs": runs.unionByName(record),
+        TB.SYNC_RUNS: with_run(spark, store, now, started, None, trigger, result.snapshot_id, counts),
     }
     tables.update(extra_tables or {})
     info = {"snapshot_id": result.snapshot_id, "files_read": result.files_read,
@@ -270,16 +282,49 @@ def commit_sync(spark: SparkSession, store: TableStore, feed_files: DataFrame, r
 
 def snapshot_sync(spark: SparkSession, root: str, snapshot: int | None = None, previous: int | None = None,
                   now=None, store_dir: str | None = None) -> DataFrame:
-    """Reconcile one completed snapshot with the listing table and publish the result in one commit."""
+    """Reconcile one completed snapshot with the listing table and publish the result in one commit.
+
+    A failed attempt leaves the listing table as it was, is added to the run log
+    with its error, and raises that error.
+    """
     started = time.time()
     rows, files = read_table(spark, root, TB.FEED_ROWS), read_table(spark, root, TB.FEED_FILES)
     s = snapshot if snapshot is not None else newest_marked_snapshot(files)
-    marker = marker_time(files, s) if s is not None else None
-    if marker is None:
-        raise ValueError(f"snapshot {s} has no completion marker")
-    p = previous if previous is not None else previous_marked_snapshot(files, s)
-    now = now or marker
     store = open_store(spark, store_dir, "sync")
-    result = plan_sync(current_listings(spark, root, store), rows, files, s, p, now)
-    commit_sync(spark, store, files, result, now, started)
+    marker = marker_time(files, s) if s is not None else None
+    try:
+        if marker is None:
+            raise ValueError(f"snapshot {s} has no completion marker")
+        p = previous if previous is not None else previous_marked_snapshot(files, s)
+        result = plan_sync(current_listings(spark, root, store), rows, files, s, p, now or marker)
+        commit_sync(spark, store, files, result, now or marker, started)
+    except Exception as error:
+        began = now or marker or datetime.fromtimestamp(started, timezone.utc)
+        reason = f"{type(error).__name__}: {error}"
+        store.publish({TB.SYNC_RUNS: with_run(spark, store, began, started, reason, "scheduled", s, {})},
+                      {"job": "failed_sync", "snapshot_id": s})
+        raise
     return store.read("sync_changes")
+
+
+def sync_run_log(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    """Try to sync every landed snapshot in order and return each attempt with its real outcome.
+
+    Each attempt works on the table the last successful one left; a failed one
+    does not stop the next.  The store's run log starts with the runs of ``root``,
+    so ``sync_run_stats`` over the store counts earlier and new attempts alike.
+    """
+    store = open_store(spark, store_dir, "sync-log")
+    if not store.has(TB.SYNC_RUNS):
+        earlier = read_table(spark, root, TB.SYNC_RUNS)
+        store.publish({TB.SYNC_RUNS: run_log(spark, store).unionByName(earlier, allowMissingColumns=True)},
+                      {"job": "sync_run_log"})
+    before = run_log(spark, store).agg(F.max("run_id").alias("m")).first()["m"] or 0
+    landed = read_table(spark, root, TB.FEED_FILES).select("snapshot_id").distinct().orderBy("snapshot_id").collect()
+    for row in landed:  # one attempt per delivery of the feed, each a distributed job
+        try:
+            snapshot_sync(spark, root, row["snapshot_id"], store_dir=store.root)
+        except Exception as error:
+            logging.getLogger(__name__).warning("snapshot %s was not synced: %s", row["snapshot_id"], error)
+    return run_log(spark, store).filter(F.col("run_id") > before).select(
+        "snapshot_id", "status", "error", "created", "updated", "marked_sold")

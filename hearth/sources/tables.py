@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from hearth.sources.store import TableStore
+
 LISTING_TABLE = "listing_docs"
 FEED_ROWS = "feed_rows"
 FEED_FILES = "feed_files"
@@ -15,6 +17,7 @@ CRM_LINKS = "crm_contact_neighborhoods"
 CRM_TIMELINE = "crm_timeline"
 CRM_TASKS = "crm_tasks"
 CRM_REQUESTS = "crm_requests"
+CRM_JOURNAL = "crm_journal"
 
 # The fourteen promoted listing columns, each paired with the payload key it mirrors.
 PROMOTED_COLUMNS = [
@@ -57,8 +60,9 @@ FEED_COLUMNS = [
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one table stored as ``{root}/{name}.parquet``."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+    """Scan one table: ``{root}/{name}.parquet``, or its newest version when ``root`` is a table store."""
+    store = TableStore(spark, root)
+    return store.read(name) if store.version() else spark.read.parquet(f"{store.root}/{name}.parquet")
 
 
 def listing_table(spark: SparkSession, root: str) -> DataFrame:
