@@ -7,8 +7,9 @@ segment.  Equal windows have equal anchors, so only segments whose anchor recurs
 can hold a repeat.  Of those,
 
 - segments that repeat as a whole are found by their content's hash;
-- where segments share an anchor but differ, their windows are sorted within
-  range-limited cells and equal neighbours compared, as in a suffix array.
+- where segments share an anchor but differ, the windows of each different
+  segment's first copy are sorted within range-limited cells and equal
+  neighbours compared, as in a suffix array.
 
 Fixed-size filters tell the tasks which anchors recur, so the text itself is only
 moved for documents that lose something.
@@ -111,10 +112,14 @@ def _recurring(keep: KeyFilter) -> Callable:
     return run
 
 
+def _place_keys(doc_id: np.ndarray, start: np.ndarray) -> np.ndarray:
+    return mix(mix(doc_id.astype(np.int64).view(np.uint64)) + start.astype(np.uint64)).view(np.int64)
+
+
 def _segment_bytes(keep: KeyFilter) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, data, at, owner, start, windows, anchors, content in _cut(batches):
-            on = np.flatnonzero(keep(mix(content ^ anchors).view(np.int64)))
+        for ids, data, at, owner, start, windows, anchors, _ in _cut(batches):
+            on = np.flatnonzero(keep(_place_keys(ids[owner], start)))
             first = at[owner[on]] + start[on]
             raw = data.tobytes()
             yield pa.record_batch({
@@ -178,8 +183,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         "doc_id", "start", (F.col("start") + F.col("windows") + LENGTH - 1).alias("stop"))
 
     mixed = firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    differing = firsts.join(mixed.select("anchor"), "anchor").select("anchor", "content").mapInArrow(_joint_keys, "key long")
-    parts = docs.mapInArrow(_segment_bytes(KeyFilter(differing)), "anchor long, doc_id long, start long, bytes binary")
+    # Later copies are already removed whole, so one copy of each content is enough and a cell holds no more than its contents.
+    chosen = firsts.join(mixed.select("anchor"), "anchor").select("first.*").checkpoint()
+    parts = docs.mapInArrow(_segment_bytes(KeyFilter(chosen.mapInArrow(_chosen_keys, "key long"))),
+                            "anchor long, doc_id long, start long, bytes binary").join(chosen, ["doc_id", "start"], "left_semi")
     busy = mixed.where(F.col("n") > CELL_SEGMENTS).select("anchor").checkpoint()
     cells = 1 + (mixed.agg(F.sum("n")).first()[0] or 0) // CELL_SEGMENTS
     if busy.isEmpty():
@@ -197,10 +204,10 @@ def _in_cells(parts: DataFrame, cells: int) -> DataFrame:
     return parts.groupBy(cell).applyInArrow(_sorted_repeats, "doc_id long, start long, stop long")
 
 
-def _joint_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _chosen_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        anchor, content = (batch.column(c).to_numpy().view(np.uint64) for c in ("anchor", "content"))
-        yield pa.record_batch({"key": mix(content ^ anchor).view(np.int64)})
+        doc_id, start = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "start"))
+        yield pa.record_batch({"key": _place_keys(doc_id, start)})
 
 
 def _trim(text: str | None, spans: list[dict] | None) -> tuple[bytes, bytes, int]:

@@ -52,6 +52,23 @@ def test_equals_every_string_compared(spark, texts, monkeypatch, busy):
     assert all(hashlib.sha256(r.kept).hexdigest() == r.kept_sha256 for r in rows)
 
 
+def test_cells_get_one_copy_of_each_segment(spark, monkeypatch):
+    rng = random.Random(3)
+    passage = " ".join(words(rng, 40))
+    texts = {i: passage[i % 3:] + "!" * (i % 2) for i in range(300)}
+    sent, in_cells = [], rp._in_cells
+
+    def counted(parts, cells):
+        sent.append(parts.count())
+        return in_cells(parts, cells)
+
+    monkeypatch.setattr(rp, "_in_cells", counted)
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    rows = rp.remove_repeated_passages(df).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in rows} == by_force(texts)
+    assert 0 < sum(sent) < 100
+
+
 def test_block_borders(monkeypatch, spark, texts):
     monkeypatch.setattr(rp, "BLOCK", 64)
     some = dict(list(texts.items())[:12])
