@@ -58,7 +58,8 @@ class Encoder:
     The tokenizer never joins characters across the end of a word, a number or a
     run of signs, so a text may be cut there and its pieces encoded on their own.
     Where white space, an apostrophe or an unassigned character leaves the border
-    open, no cut is made and the piece is longer.
+    open, no cut is made and the piece is longer.  A text that holds one of the
+    vocabulary's added tokens, such as an end mark, is encoded whole.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -66,7 +67,7 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._forget()
 
@@ -104,6 +105,14 @@ class Encoder:
         return np.flatnonzero(new)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
+        marked = [i for i, t in enumerate(texts) if any(a in t for a in self.added)]
+        if not marked:
+            return self._encode_pieces(texts)
+        whole = dict(zip(marked, self.tokenizer.encode_batch_fast([texts[i] for i in marked], add_special_tokens=False)))
+        coded = self._encode_pieces(["" if i in whole else t for i, t in enumerate(texts)])
+        return [np.array(whole[i].ids, self.dtype) if i in whole else ids for i, ids in enumerate(coded)]
+
+    def _encode_pieces(self, texts: list[str]) -> list[np.ndarray]:
         text = "".join(texts)
         begins = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
         if not text:

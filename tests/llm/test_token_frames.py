@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import zstandard
+from tokenizers import Tokenizer
 
 from hearth.llm import token_frames as tf
 
@@ -24,8 +25,9 @@ def test_pieces_encode_like_whole_texts(vocabulary):
     coder = tf.Encoder(vocabulary)
     rng = random.Random(2)
     signs = list("ab1'_ \n\t .sétl½ ́​中\U0001F600\x1c\x85") + ["don't", "'ll", "  "]
-    texts = ["", "<|endoftext|> x", "\n\nx  y\t z "] + ["".join(rng.choices(signs, k=rng.randint(0, 14))) for _ in range(20_000)]
-    whole = coder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    texts = ["", "<|endoftext|> x", "a <|endoftext|> b", "a  <|endoftext|><|endoftext|>", "<|endoftext|", "|>", "\n\nx  y\t z "] + ["".join(rng.choices(signs, k=rng.randint(0, 14))) for _ in range(20_000)]
+    whole = Tokenizer.from_file(vocabulary).encode_batch(texts, add_special_tokens=False)
+    assert len(whole[2].ids) == 4
     assert [x.tolist() for x in coder.encode(texts)] == [x.ids for x in whole]
 
 
@@ -47,7 +49,7 @@ def test_file_round_trip_and_checksums():
 
 
 def test_corpus_round_trip(spark, odd_docs, no_docs, vocabulary):
-    tokenizer = tf.Encoder(vocabulary).tokenizer
+    tokenizer = Tokenizer.from_file(vocabulary)
     folder = tf.new_token_folder(spark)
     rows = tf.read_tokens(tf.write_tokens(odd_docs, folder, vocabulary, 2)).orderBy("start").collect()
     texts = sorted(((r.doc_id, r.text) for r in odd_docs.collect()), key=lambda r: (r[0] is not None, r[0] or 0))
