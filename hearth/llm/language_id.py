@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from hearth.llm.text_arrays import slices
 
 UNDETERMINED = "und"
-CALIBRATION_ROWS = 5000  # training texts whose cross-entropy sets the rejection limits
 CALIBRATION_SHARE = 0.999  # share of a language's own texts that its limit accepts
 
 
@@ -166,12 +165,10 @@ def predict_language(docs: DataFrame, models: LanguageModels | None, limits: dic
 
 
 def rejection_limits(labelled: DataFrame, models: LanguageModels | None) -> dict[str, float]:
-    """Cross-entropy that ``CALIBRATION_SHARE`` of each language's own texts stay under, from a bounded sample."""
+    """Cross-entropy that ``CALIBRATION_SHARE`` of each language's own texts stay under, over every row of ``labelled``."""
     if models is None:
         return {}
-    rows = labelled.where("lang is not null and text is not null")
-    step = max(1, rows.count() // CALIBRATION_ROWS)
-    sample = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(step)) == 0).select("text", "lang")
-    scored = predict_language(sample, models).where("lang = lang_pred")
+    rows = labelled.where("lang is not null and text is not null").select("text", "lang")
+    scored = predict_language(rows, models).where("lang = lang_pred")
     limits = scored.groupBy("lang").agg(F.percentile_approx("nats_per_char", CALIBRATION_SHARE).alias("limit"))
     return {r["lang"]: r["limit"] for r in limits.collect()}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,6 +42,16 @@ def test_unknown_language_is_rejected(spark):
     assert rows[3].rejected and rows[4].rejected and rows[4].score == 0
 
 
+def test_rare_language_keeps_its_own_texts(spark):
+    rng = random.Random(4)
+    english = [(i, "the cat and the dog went to the other house", "en") for i in range(20_000)]
+    spanish = [(20_000 + i, " ".join(rng.choices("el perro y los gatos fueron a la casa de otros con ellos".split(), k=8)), "es") for i in range(40)]
+    labelled = spark.createDataFrame(english + spanish, "doc_id long, text string, lang string")
+    models = language_id.train_language_models(labelled)
+    own = language_id.predict_language(labelled.where("lang = 'es'"), models, language_id.rejection_limits(labelled, models))
+    assert own.where("lang_pred = 'es'").count() == 40 and own.where("rejected").count() == 0
+
+
 def test_odd_rows(odd_docs, no_docs):
     for docs in (odd_docs, no_docs):
         models = language_id.train_language_models(docs)
