@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.llm import (
+    byte_pairs,
     decontamination,
     embedding_links,
     language_id,
@@ -103,3 +104,12 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def passage_removal(spark: SparkSession, root: str) -> DataFrame:
     """What every document loses to passages that stand earlier in the corpus."""
     return repeated_passages.remove_repeated_passages(_documents(spark, root), keep_bytes=False)
+
+
+def byte_pair_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Number and digest of every document's token ids, and the digest of the bytes they decode to."""
+    ranks_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    coded = byte_pairs.decode_ids(byte_pairs.encode_texts(_documents(spark, root), ranks_file), ranks_file)
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
