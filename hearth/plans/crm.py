@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.operators import crm as C
+from hearth.operators import crm_changes as CH
 from hearth.session import checkpoint_root, new_work_dir
 from hearth.sources import tables as TB
 from hearth.sources.store import TableStore
@@ -79,10 +80,14 @@ def crm_contact_profile(spark: SparkSession, root: str, now=None) -> DataFrame:
 
 
 # -- request jobs --------------------------------------------------------------
-def _validated(t: dict[str, DataFrame], requests: DataFrame, patch_rule: str) -> DataFrame:
+def _requests(requests: DataFrame, now) -> DataFrame:
+    """Change requests in the form that ``crm_changes`` works on, rows stamped with ``now``."""
+    return requests.withColumn("event_id", F.lit(None).cast("long")).withColumn("at", F.lit(now).cast("timestamp"))
+
+
+def _checked(requests: DataFrame, t: dict[str, DataFrame], last_ids: dict[str, int] | None) -> DataFrame:
     # every applier reads the outcome of validation: compute it once, into the checkpoint folder
-    checked = C.validate_requests(requests, t["contacts"], t["tasks"], t["neighborhoods"], t["links"], patch_rule)
-    return checked.checkpoint(eager=True)
+    return CH.check_requests(requests, t, last_ids).checkpoint(eager=True)
 
 
 def _of(requests: DataFrame, target, op) -> DataFrame:
@@ -95,11 +100,51 @@ def _rejects(checked: DataFrame) -> DataFrame:
                                                      "neighborhood_id", "reason")
 
 
+def apply_batch(t: dict[str, DataFrame], requests: DataFrame, now, last_ids: dict[str, int] | None = None,
+                ) -> tuple[dict[str, DataFrame], DataFrame, dict[str, int]]:
+    """Next CRM tables after a batch of requests, every request's outcome, and the last id given per table.
+
+    New rows are numbered after ``last_ids``, by default the largest ids of the tables; hand over
+    what the batch before returned, so that an id is never given again after its row was deleted.
+    """
+    last_ids = last_ids or CH.largest_ids(t)
+    checked = _checked(_requests(requests, now), t, last_ids)
+    tables, given = _applied(t, checked)
+    return tables, checked, last_ids | given
+
+
+def _applied(t: dict[str, DataFrame], checked: DataFrame) -> tuple[dict[str, DataFrame], dict[str, int]]:
+    accepted = checked.filter("accepted")
+    new_id = F.coalesce(*[F.when(F.col("target") == target, F.col(c)) for target, c in CH.ID_COLUMNS.items()])
+    # one row per kind of request, a handful
+    kinds = accepted.groupBy("target", "op").agg(F.max(new_id).alias("id")).collect()
+    tables = CH.apply_requests(t, accepted, {(r["target"], r["op"]) for r in kinds})
+    return {k: tables[k] for k in STORE_NAMES}, {r["target"]: r["id"] for r in kinds if r["op"] == "insert"}
+
+
+def _kind_job(spark: SparkSession, root: str, targets, op: str, now, store_dir: str | None,
+              purpose: str) -> tuple[TableStore, DataFrame]:
+    """Apply the requests of one operation and publish the next tables with the rejects."""
+    t = load_crm(spark, root)
+    now = now or as_of(t["requests"])
+    tables, checked, _ = apply_batch(t, _of(t["requests"], targets, op), now)
+    store = _store(spark, store_dir, purpose)
+    names = ["links" if target == CH.LINKS else target for target in targets]
+    store.publish({STORE_NAMES[k]: tables[k] for k in names} | {"rejected_requests": _rejects(checked)}, {"job": purpose})
+    return store, checked
+
+
+def _touched(store: TableStore, checked: DataFrame, target: str) -> DataFrame:
+    """Rows of a published table that an accepted request names."""
+    ids = checked.filter(F.col("accepted") & (F.col("target") == target)).select(F.col(CH.ID_COLUMNS[target]).alias("id")).distinct()
+    return store.read(STORE_NAMES[target]).join(ids, "id", "left_semi")
+
+
 def contact_insert(spark: SparkSession, root: str, now=None, store_dir: str | None = None) -> DataFrame:
     """Create contacts from insert requests and append them to the contacts table."""
     t = load_crm(spark, root)
-    now = now or as_of(t["requests"])
-    new = C.insert_contacts(t["contacts"], _of(t["requests"], "contacts", "insert"), now)
+    requests = _requests(_of(t["requests"], "contacts", "insert"), now or as_of(t["requests"]))
+    new = CH.new_contacts(CH.number_inserts(requests, CH.largest_ids(t)), t["contacts"].schema)
     store = _store(spark, store_dir, "contacts")
     store.publish({TB.CRM_CONTACTS: t["contacts"].unionByName(new.drop("seq")), "new_contacts": new},
                   {"job": "contact_insert"})
@@ -109,159 +154,77 @@ def contact_insert(spark: SparkSession, root: str, now=None, store_dir: str | No
 
 
 def contact_patch(spark: SparkSession, root: str, now=None, store_dir: str | None = None) -> DataFrame:
-    """Apply contact patches in seq order; empty patches and unknown contacts are rejected."""
-    t = load_crm(spark, root)
-    now = now or as_of(t["requests"])
-    checked = _validated(t, _of(t["requests"], "contacts", "patch"), "non_empty")
-    accepted = checked.filter("accepted")
-    empty_notes = accepted.limit(0)
-    contacts, touched = C.patch_contacts(t["contacts"], accepted, empty_notes, now)
-    store = _store(spark, store_dir, "patch")
-    store.publish({TB.CRM_CONTACTS: contacts, "rejected_requests": _rejects(checked)}, {"job": "contact_patch"})
-    out = store.read(TB.CRM_CONTACTS).join(accepted.select(F.col("contact_id").alias("id")).distinct(), "id", "left_semi")
-    return out.select("id", "first_name", "last_name", "full_name", "primary_personal_email",
-                      "primary_personal_phone", "mailing_city", "stage", "updated_at")
+    """Apply contact patches in seq order; patches without a known field and unknown contacts are rejected."""
+    store, checked = _kind_job(spark, root, ["contacts"], "patch", now, store_dir, "patch")
+    return _touched(store, checked, "contacts").select(
+        "id", "first_name", "last_name", "full_name", "primary_personal_email", "primary_personal_phone", "mailing_city",
+        "stage", "updated_at")
 
 
 def contact_note_append(spark: SparkSession, root: str, now=None, store_dir: str | None = None) -> DataFrame:
     """Append stamped notes in request order; empty notes and unknown contacts are rejected."""
-    t = load_crm(spark, root)
-    now = now or as_of(t["requests"])
-    checked = _validated(t, _of(t["requests"], "contacts", "append_note"), "allowed_key")
-    accepted = checked.filter("accepted")
-    contacts, _ = C.patch_contacts(t["contacts"], accepted.limit(0), accepted, now)
-    store = _store(spark, store_dir, "notes")
-    store.publish({TB.CRM_CONTACTS: contacts, "rejected_requests": _rejects(checked)}, {"job": "note_append"})
-    out = store.read(TB.CRM_CONTACTS).join(accepted.select(F.col("contact_id").alias("id")).distinct(), "id", "left_semi")
-    return out.select("id", "notes", "updated_at")
+    store, checked = _kind_job(spark, root, ["contacts"], "append_note", now, store_dir, "notes")
+    return _touched(store, checked, "contacts").select("id", "notes", "updated_at")
 
 
 def crm_row_append(spark: SparkSession, root: str, now=None, store_dir: str | None = None) -> DataFrame:
     """Append neighborhoods, timeline events and tasks from insert requests."""
     t = load_crm(spark, root)
-    now = now or as_of(t["requests"])
-    rows = C.append_rows(_of(t["requests"], ("neighborhoods", "timeline", "tasks"), "insert"), t, now)
+    targets = ("neighborhoods", "timeline", "tasks")
+    requests = _requests(_of(t["requests"], targets, "insert"), now or as_of(t["requests"]))
+    rows = CH.new_rows(CH.number_inserts(requests, CH.largest_ids(t)))
     store = _store(spark, store_dir, "append")
-    nxt = C.appended_tables(rows, t)
-    store.publish({STORE_NAMES[k]: v for k, v in nxt.items()} | {"appended_rows": rows}, {"job": "row_append"})
+    store.publish({STORE_NAMES[k]: CH.with_new_rows(t[k], rows, k) for k in targets} | {"appended_rows": rows}, {"job": "row_append"})
     return store.read("appended_rows").select("seq", "target", "new_id", "contact_id", "label", "body", "due_at",
                                               "status", "event_type", "created_at")
 
 
-def _patch_rows(t: dict[str, DataFrame], accepted: DataFrame):
-    tasks, _ = C.patch_table(t["tasks"], accepted.filter(F.col("target") == "tasks"), "task_id", C.TASK_PATCH)
-    nbs, _ = C.patch_table(t["neighborhoods"], accepted.filter(F.col("target") == "neighborhoods"),
-                           "neighborhood_id", C.NEIGHBORHOOD_PATCH)
-    return tasks, nbs
-
-
 def crm_row_patch(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
     """Apply allowed-field patches to neighborhoods and tasks, timestamps untouched."""
-    t = load_crm(spark, root)
-    checked = _validated(t, _of(t["requests"], ("neighborhoods", "tasks"), "patch"), "allowed_key")
-    accepted = checked.filter("accepted")
-    tasks, nbs = _patch_rows(t, accepted)
-    store = _store(spark, store_dir, "rowpatch")
-    store.publish({TB.CRM_TASKS: tasks, TB.CRM_NEIGHBORHOODS: nbs, "rejected_requests": _rejects(checked)},
-                  {"job": "row_patch"})
-    t_ids = accepted.filter(F.col("target") == "tasks").select(F.col("task_id").alias("id")).distinct()
-    n_ids = accepted.filter(F.col("target") == "neighborhoods").select(F.col("neighborhood_id").alias("id")).distinct()
-    t_out = store.read(TB.CRM_TASKS).join(t_ids, "id", "left_semi").select(
-        F.lit("tasks").alias("target"), "id", F.col("title").alias("label"), F.lit(None).cast("string").alias("share_link"),
+    store, checked = _kind_job(spark, root, ["neighborhoods", "tasks"], "patch", None, store_dir, "rowpatch")
+    none = F.lit(None).cast("string")
+    t_out = _touched(store, checked, "tasks").select(
+        F.lit("tasks").alias("target"), "id", F.col("title").alias("label"), none.alias("share_link"),
         "notes", "due_at", "priority", "status")
-    n_out = store.read(TB.CRM_NEIGHBORHOODS).join(n_ids, "id", "left_semi").select(
+    n_out = _touched(store, checked, "neighborhoods").select(
         F.lit("neighborhoods").alias("target"), "id", F.col("name").alias("label"), "share_link",
-        F.lit(None).cast("string").alias("notes"), F.lit(None).cast("timestamp").alias("due_at"),
-        F.lit(None).cast("string").alias("priority"), F.lit(None).cast("string").alias("status"))
+        none.alias("notes"), F.lit(None).cast("timestamp").alias("due_at"), none.alias("priority"), none.alias("status"))
     return t_out.unionByName(n_out)
 
 
-DELETE_KEYS = {"contacts": ("contacts", [("contact_id", "id")]), "tasks": ("tasks", [("task_id", "id")]),
-               "neighborhoods": ("neighborhoods", [("neighborhood_id", "id")]),
-               "contact_neighborhoods": ("links", [("contact_id", "contact_id"),
-                                                   ("neighborhood_id", "neighborhood_id")])}
-
-
-def _apply_deletes(t: dict[str, DataFrame], accepted: DataFrame,
-                   targets=tuple(DELETE_KEYS)) -> dict[str, DataFrame]:
-    out = {}
-    for target in targets:
-        name, keys = DELETE_KEYS[target]
-        dels = accepted.filter((F.col("target") == target) & (F.col("op") == "delete")).select(
-            *[F.col(src).alias(dst) for src, dst in keys])
-        out[name] = C.delete_from(t[name], dels, [dst for _, dst in keys])
-    return out
-
-
 def crm_row_delete(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
     """Hard-delete rows named by delete requests, in seq order, without cascading."""
-    t = load_crm(spark, root)
-    checked = _validated(t, t["requests"].filter(F.col("op") == "delete"), "allowed_key")
-    nxt = _apply_deletes(t, checked.filter("accepted"))
-    store = _store(spark, store_dir, "delete")
-    outcomes = C.delete_outcomes(checked)
-    store.publish({STORE_NAMES[k]: v for k, v in nxt.items()} | {"rejected_requests": _rejects(checked),
-                                                                   "delete_outcomes": outcomes}, {"job": "row_delete"})
-    return store.read("delete_outcomes")
+    store, checked = _kind_job(spark, root, ["contacts", "tasks", "neighborhoods", CH.LINKS], "delete", None, store_dir, "delete")
+    return checked.select("seq", "target", F.col("accepted").cast("long").alias("removed"))
 
 
 def neighborhood_assignment(spark: SparkSession, root: str, now=None, store_dir: str | None = None) -> DataFrame:
     """Apply assignment requests: upsert links, one primary per contact."""
-    t = load_crm(spark, root)
-    now = now or as_of(t["requests"])
-    checked = _validated(t, _of(t["requests"], "contact_neighborhoods", "assign"), "allowed_key")
-    links, contacts = C.assign_links(t["links"], checked, now)
-    store = _store(spark, store_dir, "assign")
-    store.publish({TB.CRM_LINKS: links, "rejected_requests": _rejects(checked)}, {"job": "assign"})
+    store, checked = _kind_job(spark, root, [CH.LINKS], "assign", now, store_dir, "assign")
+    contacts = checked.filter("accepted").select("contact_id").distinct()
     return (store.read(TB.CRM_LINKS).join(contacts, "contact_id", "left_semi")
             .select("contact_id", "neighborhood_id", "is_primary", "created_at"))
 
 
-def apply_batch(t: dict[str, DataFrame], requests: DataFrame, now) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Next CRM tables after a whole request batch, and every request's outcome.
-
-    The accepted (target, op) kinds are listed first (a handful of rows), so
-    appliers for kinds the batch does not contain are skipped entirely.
-    """
-    checked = _validated(t, requests, "allowed_key")
-    kinds = {(r["target"], r["op"]) for r in checked.filter("accepted").select("target", "op").distinct().collect()}
-    accepted = checked.filter("accepted")
-    out = dict(t)
-    if ("contacts", "patch") in kinds or ("contacts", "append_note") in kinds:
-        out["contacts"], _ = C.patch_contacts(t["contacts"], _of(accepted, "contacts", "patch"),
-                                              _of(accepted, "contacts", "append_note"), now)
-    if ("tasks", "patch") in kinds or ("neighborhoods", "patch") in kinds:
-        out["tasks"], out["neighborhoods"] = _patch_rows(t, accepted)
-    if {("contact_neighborhoods", "assign"), ("contact_neighborhoods", "delete")} & kinds:
-        # link deletes are part of the assignment outcome
-        out["links"], _ = C.assign_links(t["links"], checked, now)
-    deletes = [tg for tg in ("contacts", "tasks", "neighborhoods") if (tg, "delete") in kinds]
-    out.update(_apply_deletes(out, accepted, deletes))
-    if ("contacts", "insert") in kinds:
-        new_contacts = C.insert_contacts(t["contacts"], _of(accepted, "contacts", "insert"), now).drop("seq")
-        out["contacts"] = out["contacts"].unionByName(new_contacts)
-    appended = [tg for tg in ("neighborhoods", "timeline", "tasks") if (tg, "insert") in kinds]
-    if appended:
-        rows = C.append_rows(_of(accepted, appended, "insert"), t, now, appended)
-        out.update(C.appended_tables(rows, {k: out[k] for k in ("neighborhoods", "timeline", "tasks")}))
-    return {k: out[k] for k in STORE_NAMES}, checked
-
-
 def outcome_counts(checked: DataFrame) -> DataFrame:
     """Accepted and rejected requests per (target, op)."""
     return checked.groupBy("target", "op").agg(F.count_if("accepted").alias("accepted"),
                                                F.count_if(~F.col("accepted")).alias("rejected"))
 
 
+def _refuse_repeats(requests: DataFrame) -> None:
+    repeated = requests.groupBy("seq").count().filter(F.col("count") > 1).limit(1).collect()
+    if repeated:
+        raise ValueError(f"request seq {repeated[0]['seq']} repeats; refusing the batch")
+
+
 def crm_request_batch(spark: SparkSession, root: str, now=None, store_dir: str | None = None) -> DataFrame:
     """Apply every change request to all CRM tables in seq order and publish them together."""
     t = load_crm(spark, root)
     requests = t["requests"]
-    repeated = requests.groupBy("seq").count().filter(F.col("count") > 1).limit(1).collect()
-    if repeated:
-        raise ValueError(f"request seq {repeated[0]['seq']} repeats; refusing the batch")
+    _refuse_repeats(requests)
     now = now or as_of(requests)
-    tables, checked = apply_batch(t, requests, now)
+    tables, checked, _ = apply_batch(t, requests, now)
     store = _store(spark, store_dir, "crm")
     store.publish({STORE_NAMES[k]: v for k, v in tables.items()}
                   | {"rejected_requests": _rejects(checked), "request_outcomes": checked.select(
@@ -269,6 +232,47 @@ def crm_request_batch(spark: SparkSession, root: str, now=None, store_dir: str |
     return outcome_counts(store.read("request_outcomes"))
 
 
+def current_crm(spark: SparkSession, root: str, store: TableStore) -> dict[str, DataFrame]:
+    """Newest published CRM tables, or the tables under ``root`` before the first publish."""
+    return {key: store.read(name) if store.has(name) else read_table(spark, root, name) for key, name in STORE_NAMES.items()}
+
+
+JOURNAL = "crm_journal"
+
+
+def replay_journal(spark: SparkSession, root: str, store: TableStore, until: int | None = None) -> None:
+    """Apply the journal's entries up to ``until`` that the store does not have yet, and publish all tables together.
+
+    The journal records the ids that inserted rows were given and the time of every
+    call, so a replay in several pieces ends with the same tables as one in a single piece.
+    """
+    done = store.progress(JOURNAL).get("seq")
+    entries = read_table(spark, root, TB.CRM_JOURNAL)
+    if done is not None:
+        entries = entries.filter(F.col("seq") > done)
+    if until is not None:
+        entries = entries.filter(F.col("seq") <= until)
+    last = entries.agg(F.max("seq")).first()[0]
+    if last is None:
+        return
+    _refuse_repeats(entries)
+    t = current_crm(spark, root, store)
+    checked = _checked(entries.withColumn("requested_at", F.col("answered_at")).withColumn("at", F.col("answered_at")), t, None)
+    tables, _ = _applied(t, checked)
+    store.publish({STORE_NAMES[k]: v for k, v in tables.items()}, {"job": JOURNAL},
+                  append={"journal_outcomes": checked.select("seq", "target", "op", *CH.ID_COLUMNS.values(), "accepted", "reason")},
+                  progress={JOURNAL: {"seq": last}})
+
+
+def crm_journal_replay(spark: SparkSession, root: str, store_dir: str | None = None) -> DataFrame:
+    """Rebuild the CRM after a loss: replay the journal on the saved tables and report every record it changed."""
+    store = _store(spark, store_dir, "journal")
+    replay_journal(spark, root, store)
+    if not store.has("journal_outcomes"):
+        return CH.changed_records(read_table(spark, root, TB.CRM_JOURNAL).limit(0), current_crm(spark, root, store))
+    return CH.changed_records(store.read("journal_outcomes").filter("accepted"), current_crm(spark, root, store))
+
+
 def crm_record_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Contacts and neighborhoods that the change requests name, with the ids that do not exist."""
     t = load_crm(spark, root)
@@ -281,7 +285,7 @@ def crm_task_patch_aliases(spark: SparkSession, root: str, store_dir: str | None
     tasks = read_table(spark, root, TB.CRM_TASKS)
     checked = C.journal_task_patches(read_table(spark, root, TB.CRM_JOURNAL), tasks).checkpoint()
     accepted = checked.filter(F.col("reason").isNull())
-    patched, _ = C.patch_table(tasks, accepted, "task_id", C.TASK_PATCH)
+    patched = CH.patch_table(tasks, accepted, "task_id", CH.TASK_PATCH)
     store = _store(spark, store_dir, "taskpatch")
     store.publish({TB.CRM_TASKS: patched, "rejected_requests": checked.filter(F.col("reason").isNotNull())},
                   {"job": "task_patches"})

@@ -13,7 +13,7 @@ from hearth.operators import feed_checks as FC
 from hearth.operators import history as H
 from hearth.operators import places
 from hearth.sources import tables as TB
-from hearth.sources.feeds import (FILE_ORDER, keyed, last_line_per_key, marked_snapshots, marker_time,
+from hearth.sources.feeds import (delivered_files, keyed, last_line_per_key, marked_snapshots, marker_time,
                                   newest_marked_snapshot, previous_marked_snapshot, read_snapshot_files,
                                   snapshot_lines)
 from hearth.session import checkpoint_root, new_work_dir
@@ -175,23 +175,12 @@ def land_snapshot_folder(spark: SparkSession, folder: str, snapshot_id: int, sto
                          complete: bool = True) -> int:
     """Land the feed files of one snapshot folder into the store's ``feed_rows`` and ``feed_files``.
 
-    Each of the eight feed files present is scanned with its own header; an
-    empty file is recorded as a failed landing.  With ``complete`` the landing
-    rows carry the completion marker, which makes the snapshot eligible for
-    sync.  Returns the published version.
+    Lines landed earlier are not written again.  An empty file is recorded as a
+    failed landing.  With ``complete`` the landing rows carry the completion
+    marker, which makes the snapshot eligible for sync.  Returns the published version.
     """
-    lines = read_snapshot_files(spark, folder, snapshot_id)
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    landings = []
-    for name in FILE_ORDER:
-        path = jvm.org.apache.hadoop.fs.Path(base, name)
-        if fs.exists(path):
-            outcome = "ok" if fs.getFileStatus(path).getLen() > 0 else "failed"
-            landings.append((snapshot_id, name, path.toString(), landed_at, outcome, landed_at if complete else None))
-    files = spark.createDataFrame(landings, LANDING_SCHEMA)
-    old_rows = store.read(TB.FEED_ROWS, schema=lines.schema)
-    old_files = store.read(TB.FEED_FILES, schema=files.schema)
-    return store.publish({TB.FEED_ROWS: old_rows.unionByName(lines), TB.FEED_FILES: old_files.unionByName(files)},
-                         {"job": "land_snapshot", "snapshot_id": snapshot_id})
+    landings = [(snapshot_id, name, path, landed_at, "ok" if size else "failed", landed_at if complete else None)
+                for name, (path, size) in delivered_files(spark, folder).items()]
+    return store.publish({}, {"job": "land_snapshot", "snapshot_id": snapshot_id},
+                         append={TB.FEED_ROWS: read_snapshot_files(spark, folder, snapshot_id),
+                                 TB.FEED_FILES: spark.createDataFrame(landings, LANDING_SCHEMA)})

@@ -1,6 +1,6 @@
 -- Contacts after patches in seq order: last value per field, full name rebuilt from name parts.
 WITH acc AS (SELECT seq, contact_id, changes FROM crm_requests WHERE target = 'contacts' AND op = 'patch'
-             AND contact_id IN (SELECT id FROM crm_contacts) AND cardinality(changes) > 0),
+             AND contact_id IN (SELECT id FROM crm_contacts) AND list_has_any(map_keys(changes), ['first_name', 'last_name', 'full_name', 'primary_personal_email', 'primary_personal_phone', 'mailing_address_line_1', 'mailing_address_line_2', 'mailing_city', 'mailing_state', 'mailing_zip_code', 'health_score', 'custom_tags', 'owner_user_id', 'assignee_user_id', 'notes', 'lead_source', 'birthday', 'company_name', 'stage', 'last_contacted_at', 'mailing_address_line1', 'mailing_address_line2', 'mailing_address_city', 'mailing_address_state', 'mailing_address_zip'])),
 raw_ev AS (SELECT contact_id, seq, e.key AS input_key, CASE e.key WHEN 'mailing_address_line1' THEN 'mailing_address_line_1' WHEN 'mailing_address_line2' THEN 'mailing_address_line_2' WHEN 'mailing_address_city' THEN 'mailing_city' WHEN 'mailing_address_state' THEN 'mailing_state' WHEN 'mailing_address_zip' THEN 'mailing_zip_code' ELSE e.key END AS field, e.value AS value
            FROM (SELECT contact_id, seq, unnest(map_entries(changes)) AS e FROM acc)),
 ev AS (SELECT contact_id, seq, field, value FROM raw_ev WHERE list_contains(['first_name', 'last_name', 'full_name', 'primary_personal_email', 'primary_personal_phone', 'mailing_address_line_1', 'mailing_address_line_2', 'mailing_city', 'mailing_state', 'mailing_zip_code', 'health_score', 'custom_tags', 'owner_user_id', 'assignee_user_id', 'notes', 'lead_source', 'birthday', 'company_name', 'stage', 'last_contacted_at'], field)

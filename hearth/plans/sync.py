@@ -28,6 +28,7 @@ from hearth.sources.feeds import (FILE_ORDER, keyed, last_line_per_key, first_li
 from hearth.sources.store import TableStore
 from hearth.sources.tables import LISTING_COLUMNS, listing_table, read_table
 
+APPLIED = "snapshot_sync"
 DEFAULT_SAMPLE_PREFIXES = ("MA", "TEST")
 
 MANIFEST_SCHEMA = "file_name string, snapshot_id bigint, processed_at timestamp, file_path string"
@@ -266,7 +267,7 @@ def with_run(spark: SparkSession, store: TableStore, started_at, started: float,
 
 def commit_sync(spark: SparkSession, store: TableStore, feed_files: DataFrame, result: SyncResult, now,
                 started: float, trigger: str = "scheduled", extra_tables: dict | None = None) -> int:
-    """Publish table, change set, manifest and run record of one sync together."""
+    """Publish table, change set, manifest, run record and the snapshot reached together."""
     counts = {r["op"]: r["count"] for r in result.changes.groupBy("op").count().collect()}
     tables = {
         TB.LISTING_TABLE: result.table,
@@ -277,7 +278,12 @@ def commit_sync(spark: SparkSession, store: TableStore, feed_files: DataFrame, r
     tables.update(extra_tables or {})
     info = {"snapshot_id": result.snapshot_id, "files_read": result.files_read,
             "files_skipped": result.files_skipped, "lines_read": result.lines_read, "ops": counts}
-    return store.publish(tables, info)
+    return store.publish(tables, info, progress={APPLIED: {"snapshot_id": result.snapshot_id}})
+
+
+def last_applied(store: TableStore) -> int | None:
+    """The snapshot that the store's listing table was last synced with; failed syncs and other jobs leave it as it is."""
+    return store.progress(APPLIED).get("snapshot_id")
 
 
 def snapshot_sync(spark: SparkSession, root: str, snapshot: int | None = None, previous: int | None = None,

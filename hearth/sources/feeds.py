@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from hearth.functions.text import nonempty
+from hearth.sources.feed_text import read_feed_files
 from hearth.sources.tables import FEED_COLUMNS
 
 # Feed files of a snapshot, in the order a loader reads them.
@@ -110,51 +110,19 @@ def first_line_per_key(lines: DataFrame, keys: list[str] | None = None) -> DataF
     return _pick_line(lines, keys or ["snapshot_id", "list_no"], last=False)
 
 
-def read_feed_file(spark: SparkSession, path: str) -> DataFrame:
-    """Scan landed pipe-delimited files that share one header.
-
-    Values stay text exactly as delivered; quoted cells may hold pipes and
-    newlines.  Header names are matched case-insensitively to the feed columns;
-    columns the header lacks become NULL.  ``line_no`` follows file order.
-    """
-    df = (spark.read.option("header", True).option("sep", "|").option("quote", '"')
-          .option("escape", '"').option("multiLine", True).option("inferSchema", False)
-          .option("mode", "PERMISSIVE").csv(path))
-    rename = {c: c.strip().lower() for c in df.columns}
-    df = df.select(*[F.col(f"`{c}`").alias(rename[c]) for c in df.columns])
-    cols = []
-    for name in FEED_COLUMNS:
-        col = F.col(name) if name in df.columns else F.lit(None).cast("string")
-        # undecodable bytes arrive as U+FFFD; drop them as a text decoder would
-        cols.append(F.regexp_replace(col, "�", "").alias(name))
-    return df.select(
-        F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"),
-        F.monotonically_increasing_id().alias("line_no"),
-        *cols,
-    )
+def delivered_files(spark: SparkSession, folder: str) -> dict[str, tuple[str, int]]:
+    """Path and size of each feed file in a delivered folder, in the order a loader reads them."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    paths = {name: jvm.org.apache.hadoop.fs.Path(base, name) for name in FILE_ORDER}
+    return {name: (path.toString(), fs.getFileStatus(path).getLen()) for name, path in paths.items() if fs.exists(path)}
 
 
 def read_snapshot_files(spark: SparkSession, folder: str, snapshot_id: int) -> DataFrame:
-    """All feed files of one landed snapshot folder, aligned by column name.
-
-    Each file is scanned on its own so that files with different headers line
-    up by name, not by position; missing files are skipped.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    base = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = base.getFileSystem(conf)
-    parts = []
-    for name in FILE_ORDER:
-        path = jvm.org.apache.hadoop.fs.Path(base, name)
-        if fs.exists(path) and fs.getFileStatus(path).getLen() > 0:
-            parts.append(read_feed_file(spark, path.toString()))
-    schema = T.StructType([T.StructField("snapshot_id", T.LongType()), T.StructField("file_name", T.StringType()),
-                           T.StructField("line_no", T.LongType())]
-                          + [T.StructField(c, T.StringType()) for c in FEED_COLUMNS])
-    if not parts:
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(F.lit(snapshot_id).cast("long").alias("snapshot_id"), *[c for c in out.columns])
+    """All feed files of one landed snapshot folder, aligned by column name; missing and empty files are skipped."""
+    paths = [path for path, size in delivered_files(spark, folder).values() if size]
+    if not paths:
+        names = ", ".join(f"{c} string" for c in FEED_COLUMNS)
+        return spark.createDataFrame([], f"snapshot_id bigint, file_name string, line_no bigint, {names}")
+    return read_feed_files(spark, paths).select(F.lit(snapshot_id).cast("long").alias("snapshot_id"), "file_name", "line_no", *FEED_COLUMNS)

@@ -5,6 +5,11 @@ being read, so every job writes the tables it changes into a new version folder
 and then creates one commit marker naming the folder of every table.  Readers
 take the newest marker, so a job's tables (for example listings, manifest and
 run log) become visible together or not at all.  One writer at a time.
+
+A table is a list of folders: publishing replaces the list, appending adds to it,
+so a log or a table of deliveries grows without being written again.  A marker also
+carries the progress of every stream that works on the store.  Commits of other jobs
+pass it on, so a stream finds its place again whatever happened in between.
 """
 
 from __future__ import annotations
@@ -43,7 +48,7 @@ class TableStore:
         """The commit marker of a version (the newest by default)."""
         v = self.version() if version is None else version
         if v == 0:
-            return {"version": 0, "tables": {}, "info": {}}
+            return {"version": 0, "tables": {}, "info": {}, "progress": {}}
         stream = self._fs.open(self._Path(f"{self.root}/_commits/{v:09d}.json"))
         try:
             reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
@@ -53,7 +58,15 @@ class TableStore:
             stream.close()
         return json.loads(text)
 
+    def progress(self, stream: str) -> dict:
+        """What a stream recorded with its last commit; empty before the first."""
+        return self.commit_info()["progress"].get(stream, {})
+
     # -- reads -------------------------------------------------------------
+    def exists(self, name: str) -> bool:
+        """Whether the folder holds a file or folder of this name."""
+        return self._fs.exists(self._Path(f"{self.root}/{name}"))
+
     def has(self, name: str) -> bool:
         return name in self.commit_info()["tables"]
 
@@ -64,13 +77,16 @@ class TableStore:
             if schema is None:
                 raise KeyError(f"table {name} has no committed version")
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(tables[name])
+        return self.spark.read.parquet(*tables[name])
 
     # -- writes ------------------------------------------------------------
-    def publish(self, tables: dict[str, DataFrame], info: dict | None = None) -> int:
+    def publish(self, tables: dict[str, DataFrame], info: dict | None = None, append: dict[str, DataFrame] | None = None,
+                progress: dict[str, dict] | None = None) -> int:
         """Write the given tables as the next version and commit them together.
 
-        Tables not given keep their previous version.  The data is written
+        Tables in ``append`` gain the given rows, and tables not given keep their
+        previous version.  ``progress`` names streams and where they are now; other
+        streams keep their place.  The data is written
         before the marker, so a failed job leaves no visible change.  Each attempt
         writes to its own folder, and the marker gets its name once it is complete,
         so a job can be run again after a failure at any point.
@@ -79,11 +95,12 @@ class TableStore:
         version = current["version"] + 1
         attempt = uuid.uuid4().hex[:12]
         locations = dict(current["tables"])
-        for name, df in tables.items():
+        for name, df in [*tables.items(), *(append or {}).items()]:
             path = f"{self.root}/v{version}-{attempt}/{name}"
             df.write.mode("errorifexists").parquet(path)
-            locations[name] = path
-        marker = {"version": version, "tables": locations, "info": info or {}}
+            locations[name] = [*(current["tables"].get(name, []) if name in (append or {}) else []), path]
+        marker = {"version": version, "tables": locations, "info": info or {},
+                  "progress": current["progress"] | (progress or {})}
         final = self._Path(f"{self.root}/_commits/{version:09d}.json")
         draft = self._Path(f"{self.root}/_commits/_{version:09d}-{attempt}")
         out = self._fs.create(draft, False)

@@ -66,7 +66,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def listing_table(spark: SparkSession, root: str) -> DataFrame:
-    """The listing table with columns in the canonical order."""
+    """The listing table with columns in the canonical order; empty where none was written yet."""
+    store = TableStore(spark, root)
+    if not store.has(LISTING_TABLE) and (store.version() or not store.exists(f"{LISTING_TABLE}.parquet")):
+        return spark.createDataFrame([], LISTING_SCHEMA)
     return read_table(spark, root, LISTING_TABLE).select(*LISTING_COLUMNS)
 
 

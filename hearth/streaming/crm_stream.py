@@ -2,10 +2,11 @@
 
 ``crm_requests`` is read as a file stream.  Each micro-batch keeps only
 requests whose ``seq`` is above the last applied one, applies them with the
-batch rules against the current tables, and publishes all CRM tables, the
-request outcomes and the new last ``seq`` in one commit.  A restart from the
-checkpoint re-reads at most the micro-batch that was in flight, whose requests
-are then skipped by ``seq``.
+batch rules against the current tables, and publishes the tables that change, the
+request outcomes and its progress in one commit.  The progress is the last ``seq`` and
+the last id given per table, so new rows get the ids they would get in one
+batch.  A restart from the checkpoint re-reads at most the micro-batch that was
+in flight, whose requests are then skipped by ``seq``.
 """
 
 from __future__ import annotations
@@ -13,35 +14,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.plans.crm import STORE_NAMES, apply_batch, as_of, outcome_counts
+from hearth.plans.crm import STORE_NAMES, apply_batch, as_of, current_crm, outcome_counts
 from hearth.plans.sync import open_store
 from hearth.sources import tables as TB
 from hearth.sources.store import TableStore
 from hearth.sources.tables import read_table, stream_path
 
+STREAM = "crm_stream"
 OUTCOME_SCHEMA = "seq bigint, target string, op string, accepted boolean, reason string"
 
 
-def current_crm(spark: SparkSession, root: str, store: TableStore) -> dict[str, DataFrame]:
-    """Newest published CRM tables, or the tables under ``root`` before the first publish."""
-    out = {}
-    for key, name in STORE_NAMES.items():
-        out[key] = store.read(name) if store.has(name) else read_table(spark, root, name)
-    return out
-
-
-def apply_requests(spark: SparkSession, root: str, store: TableStore, batch: DataFrame, now=None) -> int:
+def apply_new_requests(spark: SparkSession, root: str, store: TableStore, batch: DataFrame, now=None) -> int:
     """Apply the requests of one micro-batch newer than the last applied seq; returns how many."""
-    last = store.commit_info()["info"].get("last_seq")
-    fresh = batch if last is None else batch.filter(F.col("seq") > last)
+    done = store.progress(STREAM)
+    fresh = batch.filter(F.col("seq") > done["seq"]) if done else batch
     stats = fresh.agg(F.count(F.lit(1)).alias("n"), F.max("seq").alias("m")).first()
     if not stats["n"]:
         return 0
-    tables, checked = apply_batch(current_crm(spark, root, store), fresh, now or as_of(fresh))
-    old = store.read("request_outcomes", schema=spark.createDataFrame([], OUTCOME_SCHEMA).schema)
-    outcomes = old.unionByName(checked.select("seq", "target", "op", "accepted", "reason"))
-    store.publish({STORE_NAMES[k]: v for k, v in tables.items()} | {"request_outcomes": outcomes},
-                  {"job": "crm_stream", "last_seq": stats["m"]})
+    current = current_crm(spark, root, store)
+    tables, checked, last_ids = apply_batch(current, fresh, now or as_of(fresh), done.get("last_ids"))
+    store.publish({STORE_NAMES[k]: v for k, v in tables.items() if v is not current[k]}, {"job": STREAM},
+                  append={"request_outcomes": checked.select("seq", "target", "op", "accepted", "reason")},
+                  progress={STREAM: {"seq": stats["m"], "last_ids": last_ids}})
     return stats["n"]
 
 
@@ -52,7 +46,7 @@ def start_crm_stream(spark: SparkSession, root: str, store: TableStore, checkpoi
     requests = spark.readStream.schema(schema).parquet(stream_path(spark, root, TB.CRM_REQUESTS))
 
     def on_batch(batch: DataFrame, _epoch: int) -> None:
-        apply_requests(spark, root, store, batch, now)
+        apply_new_requests(spark, root, store, batch, now)
 
     writer = requests.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
