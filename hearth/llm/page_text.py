@@ -3,8 +3,8 @@
 Each page is read once into text blocks and hashes of its element subtrees.  Spark
 counts on how many different pages of a host each subtree stands; those on a large
 share of them are the site's template and are left out, except in a part that the
-page itself marks as its article.  Elements whose tag or
-class names them as navigation, adverts, forms, notices or comments are left out
+page itself marks as its article.  If that part holds most of what is left, it is the
+main text.  Elements whose tag or class names them as navigation, adverts, forms, notices or comments are left out
 on any page, since their content may differ from page to page.
 """
 
@@ -31,9 +31,9 @@ TEMPLATE_KEYS = 2_000_000  # template hashes that tasks hold at once; more are h
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|$)"
-    r"|<(?P<raw>script|style|template|textarea|title|noscript|svg|iframe|select|object)\b[^>]*>.*?(?:</(?P=raw)\s*>|$)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][\w:-]*)(?P<attrs>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[/!?a-z][^>]*>", re.I | re.S)
+    r"|<(?P<raw>script|style|template|textarea|title|noscript|svg|iframe|select|object)\b[^<>]*>.*?(?:</(?P=raw)\s*>|$)"
+    r"|<(?P<end>/?)(?P<tag>[a-z][\w:-]*)(?P<attrs>(?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"|<[/!?a-z][^<>]*>", re.I | re.S)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
@@ -43,6 +43,7 @@ ASIDE_NAMES = set("""ad ads advert advertisement adverts banner breadcrumb bread
     promo promoted promotion related replies reply respond search share sharing sidebar social sponsor sponsored
     subscribe widget widgets""".split())
 MAIN_TAGS = {"article", "main"}
+TEXT_TAGS = set("header h1 h2 h3 h4 h5 h6 p".split())  # in an article they hold its text, whatever their class says
 
 
 @dataclass
@@ -55,8 +56,10 @@ class Element:
 
 
 def _is_aside(tag: str, attrs: str, in_main: bool) -> bool:
-    if tag in ASIDE_TAGS and not (in_main and tag == "header"):
-        return True  # an article's own header holds its title
+    if in_main and tag in TEXT_TAGS:
+        return False
+    if tag in ASIDE_TAGS:
+        return True
     words = (w for m in NAMES.finditer(attrs) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower()))
     return tag not in ("html", "body", *MAIN_TAGS) and any(w in ASIDE_NAMES for w in words)
 
@@ -135,19 +138,23 @@ def _key(host: str, digest: int) -> int:
 
 
 def main_text(source: str, host: str = "", template: np.ndarray | None = None) -> str:
-    """Blocks of the page's main part or, if it marks none, of the whole page without template subtrees.
+    """Blocks of the page without template subtrees.
 
-    A marked main part stays whole, since articles of a site may share a title or an opening.
+    Where the part that the page marks as its article holds most of this text, that part is
+    taken, and whole, since articles of a site may share a title or an opening.  Where it
+    holds less, as a teaser does, the text around it stays too.
     """
     blocks, trees = read_page(source)
-    if any(b[1] for b in blocks):
-        return "\n".join(b[0] for b in blocks if b[1])
     keep = np.ones(len(blocks), bool)
     if template is not None and len(template) and trees:
         keys = np.array([_key(host, t[0]) for t in trees], np.int64)
         spot = np.minimum(np.searchsorted(template, keys), len(template) - 1)
         for k in np.flatnonzero(template[spot] == keys):
             keep[trees[k][1]:trees[k][2]] = False
+    marked, size = np.array([b[1] for b in blocks], bool), np.array([len(b[0]) for b in blocks], np.int64)
+    keep |= marked
+    if size[marked].sum() * 2 >= size[keep].sum():
+        keep = marked if marked.any() else keep
     return "\n".join(b[0] for b, k in zip(blocks, keep) if k)
 
 

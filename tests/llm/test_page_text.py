@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import time
+
+import pytest
+
 from hearth.llm.page_text import extract_main_text, main_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var t="</p>";</script></head><body>
@@ -18,6 +22,20 @@ def test_one_page():
     assert main_text("") == "" and main_text("<article><p>cut off") == "cut off"
 
 
+def test_text_around_a_teaser_and_named_parts_of_an_article_stay():
+    story = "<div><p>The story itself is told in a plain part of the page and is long.</p></div>"
+    assert main_text(f"<article><p>A teaser</p></article>{story}") == "A teaser\nThe story itself is told in a plain part of the page and is long."
+    page = '<article><header class="entry-header"><h1>Title</h1></header><p class="lead share-price">Shares rose.</p><div class="share">Tell</div></article>'
+    assert main_text(page) == "Title\nShares rose."
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<script ", '<a "', "<", "<p><a "])
+def test_a_million_unclosed_tags_take_seconds(piece):
+    began = time.process_time()
+    main_text(piece * (1_000_000 // len(piece)))
+    assert time.process_time() - began < 20
+
+
 def test_site_template_is_left_out(spark):
     def page(i: int, host: str) -> tuple:
         return (i, f"http://{host}/{i}", f"<body><div><p>Follow us every day</p></div><div><p>Story {i}</p><div><p>Read our guide</p></div></div></body>", "x")
