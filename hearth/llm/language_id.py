@@ -137,7 +137,9 @@ def predict_language(docs: DataFrame, models: LanguageModels | None, limits: dic
     no letter.  ``score`` is the posterior of the best language over at most 100
     characters' worth of evidence.  ``rejected`` marks texts that fit their best
     language worse than its limit, so they are likely in none of the languages.
+    Columns that already have one of these names are replaced.
     """
+    docs = docs.drop("lang_pred", "score", "nats_per_char", "rejected")
     others = [f for f in docs.schema if f.name != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,7 +152,8 @@ def predict_language(docs: DataFrame, models: LanguageModels | None, limits: dic
                     names, limit = np.array([UNDETERMINED]), np.zeros(1)
                 else:
                     cost, n = models.cross_entropy(batch.column("text"))
-                    known, best = n > 0, cost.argmin(axis=1)
+                    letters = pc.match_substring_regex(pc.fill_null(batch.column("text"), ""), r"\p{L}")
+                    known, best = (n > 0) & letters.to_numpy(zero_copy_only=False), cost.argmin(axis=1)
                     nats = cost.min(axis=1)
                     score = 1 / np.exp(-(cost - nats[:, None]) * np.minimum(n, 100)[:, None]).sum(axis=1)
                     names = np.array(models.langs)

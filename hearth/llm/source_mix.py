@@ -123,7 +123,8 @@ def mix_counts(docs: DataFrame, ends: DataFrame, id_col: str = "doc_id", text_co
 
 
 def mix_documents(docs: DataFrame, weights: Sequence[float], budget_share: float = 1.0, **columns: str) -> DataFrame:
-    """The mixed corpus: every document as often as the mix takes it, with its own columns."""
+    """The mixed corpus: every document as often as the mix takes it, with its own columns, one named ``mix`` included."""
     ends = queue_ends(docs, weights, budget_share, **columns).checkpoint()
-    counted = mix_counts(docs, ends, **columns)
-    return counted.withColumn("mix", F.explode(F.array_repeat(F.lit(1), F.col("mix.copies")))).select(*docs.columns)
+    counted = mix_counts(docs.withColumnRenamed("mix", "_own_mix"), ends, **columns)
+    taken = counted.withColumn("mix", F.explode(F.array_repeat(F.lit(1), F.col("mix.copies"))))
+    return taken.select(*("_own_mix" if c == "mix" else c for c in docs.columns)).toDF(*docs.columns)

@@ -75,3 +75,10 @@ def test_interactions_are_learned():
     y = ((x[:, 0] > 0.5) ^ (x[:, 2] > 0.5)).astype(float)  # no single feature tells
     model = quality_gam.fit(x[:4000], y[:4000])
     assert (((model.score(x[4000:]) > 0.5) == y[4000:]).mean()) > 0.9
+
+
+def test_marks_are_no_letters_and_own_columns_are_replaced(spark):
+    labelled = spark.createDataFrame([("the cat sat on the mat", "en"), ("le chat est sur le tapis", "fr")] * 20, "text string, lang string")
+    asked = spark.createDataFrame([(1, "\u0301 12", "mine"), (2, "the mat", "mine")], "doc_id long, text string, score string")
+    rows = {r.doc_id: r for r in language_id.predict_language(asked, language_id.train_language_models(labelled)).collect()}
+    assert (rows[1].lang_pred, rows[1].score, rows[2].lang_pred) == ("und", 0.0, "en") and 0 < rows[2].score <= 1

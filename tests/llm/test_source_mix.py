@@ -43,3 +43,9 @@ def test_mixed_rows_keep_their_columns(odd_docs, no_docs):
     assert mixed.columns == odd_docs.columns
     assert all((r.text or "").strip() for r in mixed.collect())
     assert mix_documents(no_docs, (5, 2, 1)).count() == 0
+
+
+def test_a_column_named_like_the_result_is_kept(spark):
+    docs = spark.createDataFrame([(i, "two words", "a", f"own {i}") for i in range(20)], "doc_id long, text string, source string, mix string")
+    mixed = mix_documents(docs, (5, 2, 1))
+    assert mixed.columns == docs.columns and {(r.doc_id, r.mix) for r in mixed.collect()} == {(i, f"own {i}") for i in range(20)}
