@@ -238,13 +238,15 @@ def agent_inventory(listings: DataFrame) -> DataFrame:
     largest id), chosen with a grouped ``max_by``; the agent is the feed's
     LIST_AGENT (raw line first, then payload), NULL forming its own group.
     """
-    current = dedup_latest(listings.filter(F.col("listing_key").isNotNull()))
+    # Only what the counts need goes through the choice, not whole payloads.
+    current = dedup_latest(listings.filter(F.col("listing_key").isNotNull()).select(
+        "id", "listing_key", "updated_at", "listingstatus", P.feed_agent().alias("agent"), P.data("ListPrice").alias("price")))
     s = F.col("listingstatus")
     sale = F.coalesce(s.isin(SALE_CODES), F.lit(False))
     rent = F.coalesce(s.isin(RENT_CODES), F.lit(False))
     sold = F.coalesce(s == SOLD_CODE, F.lit(False))
-    return (current.select(P.feed_agent().alias("agent"), sale.alias("_sale"), rent.alias("_rent"),
-                           sold.alias("_sold"), plain_decimal(P.data("ListPrice")).cast("double").alias("_price"))
+    return (current.select("agent", sale.alias("_sale"), rent.alias("_rent"), sold.alias("_sold"),
+                           plain_decimal(F.col("price")).cast("double").alias("_price"))
             .groupBy("agent").agg(
                 F.count_if("_sale").alias("for_sale"), F.count_if("_rent").alias("for_rent"),
                 F.count_if("_sold").alias("sold"),

@@ -17,9 +17,9 @@ from hearth.functions.text import plain_decimal, strip
 from hearth.sources.feeds import keyed, last_line_per_key
 
 
-def snapshot_states(lines: DataFrame) -> DataFrame:
-    """Last line per (snapshot_id, list_no) among keyed lines."""
-    return last_line_per_key(keyed(lines), ["snapshot_id", "list_no"])
+def snapshot_states(lines: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Last line per (snapshot_id, list_no) among keyed lines, with the given columns or all."""
+    return last_line_per_key(keyed(lines), ["snapshot_id", "list_no"], columns)
 
 
 def town_flow(states: DataFrame, marked: Sequence[int]) -> DataFrame:

@@ -93,59 +93,58 @@ def dedup_first_seen(spark: SparkSession, root: str, snapshot: int | None = None
     return FC.first_seen(snapshot_lines(rows, None, _snapshot(files, snapshot)))
 
 
-def _marked_states(spark: SparkSession, root: str) -> tuple[DataFrame, list[int]]:
+def _marked_states(spark: SparkSession, root: str, *columns: str) -> tuple[DataFrame, list[int]]:
     rows, files = _feeds(spark, root)
     marked = sorted(r["snapshot_id"] for r in marked_snapshots(files).select("snapshot_id").collect())
     if not marked:
         raise ValueError("no snapshot has a completion marker")
     lines = rows.filter(F.col("snapshot_id").isin(marked))
-    return H.snapshot_states(lines), marked
+    return H.snapshot_states(lines, columns), marked
 
 
 def listing_lifecycle(spark: SparkSession, root: str) -> DataFrame:
     """First and last appearance of every key across marked snapshots."""
-    states, marked = _marked_states(spark, root)
+    states, marked = _marked_states(spark, root, "status")
     return H.lifecycle(states, marked)
 
 
 def listing_change_history(spark: SparkSession, root: str) -> DataFrame:
     """Intervals of unchanged price and status per key."""
-    states, marked = _marked_states(spark, root)
+    states, marked = _marked_states(spark, root, "list_price", "status")
     return H.change_history(states, marked)
 
 
 def listing_price_changes(spark: SparkSession, root: str) -> DataFrame:
     """Price changes between consecutive appearances."""
-    states, _ = _marked_states(spark, root)
+    states, _ = _marked_states(spark, root, "list_price")
     return H.price_changes(states)
 
 
 def days_on_market(spark: SparkSession, root: str) -> DataFrame:
     """Days on market of every listing in the newest marked snapshot, counted over its unbroken run."""
-    rows, files = _feeds(spark, root)
-    states, _ = _marked_states(spark, root)
-    return H.days_on_market(states, marked_snapshots(files))
+    states, _ = _marked_states(spark, root, "list_price", "status")
+    return H.days_on_market(states, marked_snapshots(read_table(spark, root, TB.FEED_FILES)))
 
 
-def _snapshot_states(spark: SparkSession, root: str, snapshot: int | None) -> DataFrame:
+def _snapshot_states(spark: SparkSession, root: str, snapshot: int | None, *columns: str) -> DataFrame:
     rows, files = _feeds(spark, root)
     s = _snapshot(files, snapshot)
-    return last_line_per_key(keyed(snapshot_lines(rows, None, s)), ["list_no"])
+    return last_line_per_key(keyed(snapshot_lines(rows, None, s)), ["list_no"], columns)
 
 
 def town_market_summary(spark: SparkSession, root: str, snapshot: int | None = None) -> DataFrame:
     """Listing count and price range per town and category of a snapshot."""
-    return H.town_market(_snapshot_states(spark, root, snapshot))
+    return H.town_market(_snapshot_states(spark, root, snapshot, "town_num", "list_price", "status"))
 
 
 def price_quantiles_by_town(spark: SparkSession, root: str, snapshot: int | None = None) -> DataFrame:
     """Approximate price quartiles per town for listings for sale."""
-    return H.price_quantiles(_snapshot_states(spark, root, snapshot))
+    return H.price_quantiles(_snapshot_states(spark, root, snapshot, "town_num", "list_price", "status"))
 
 
 def town_inventory_flow(spark: SparkSession, root: str) -> DataFrame:
     """Listings per town and completed snapshot, with arrivals, returns, departures and sales since the one before."""
-    states, marked = _marked_states(spark, root)
+    states, marked = _marked_states(spark, root, "town_num", "status")
     return H.town_flow(states, marked)
 
 
@@ -153,7 +152,8 @@ def comparable_listings(spark: SparkSession, root: str, snapshot: int | None = N
                         within_km: float = 5.0) -> DataFrame:
     """Nearest comparable listings of every priced sale listing of a snapshot, for pricing advice."""
     checkpoint_root(spark)
-    return places.comparable_listings(_snapshot_states(spark, root, snapshot), n, within_km)
+    lines = _snapshot_states(spark, root, snapshot, "list_price", "square_feet", "status", "latitude", "longitude", "property_type")
+    return places.comparable_listings(lines, n, within_km)
 
 
 def contact_area_listings(spark: SparkSession, root: str, snapshot: int | None = None) -> DataFrame:
@@ -161,9 +161,9 @@ def contact_area_listings(spark: SparkSession, root: str, snapshot: int | None =
     files = read_table(spark, root, TB.FEED_FILES)
     s = _snapshot(files, snapshot)
     p = previous_marked_snapshot(files, s)
-    before = _snapshot_states(spark, root, p) if p is not None else None
+    before = _snapshot_states(spark, root, p, "list_price") if p is not None else None
     return places.contact_area_listings(
-        _snapshot_states(spark, root, s), before, read_table(spark, root, TB.CRM_NEIGHBORHOODS),
+        _snapshot_states(spark, root, s, "list_price", "status", "latitude", "longitude"), before, read_table(spark, root, TB.CRM_NEIGHBORHOODS),
         read_table(spark, root, TB.CRM_LINKS), read_table(spark, root, TB.CRM_CONTACTS))
 
 

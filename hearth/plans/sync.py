@@ -47,18 +47,18 @@ def current_listings(spark: SparkSession, root: str, store: TableStore) -> DataF
     return listing_table(spark, root)
 
 
-def _batch(spark: SparkSession, root: str, snapshot: int | None, first: bool = False):
+def _batch(spark: SparkSession, root: str, snapshot: int | None, first: bool = False, columns: tuple[str, ...] | None = None):
     rows, files = read_table(spark, root, TB.FEED_ROWS), read_table(spark, root, TB.FEED_FILES)
     s = snapshot if snapshot is not None else newest_marked_snapshot(files)
     lines = keyed(snapshot_lines(rows, None, s))
     pick = first_line_per_key if first else last_line_per_key
-    return pick(lines, ["list_no"]), files, s
+    return pick(lines, ["list_no"], columns), files, s
 
 
 def snapshot_diff(spark: SparkSession, root: str, snapshot: int | None = None,
                   compare: tuple[str, ...] = ("price", "status")) -> DataFrame:
     """Every key of a snapshot or the table classified create, update, mark_sold or unchanged."""
-    incoming, _, _ = _batch(spark, root, snapshot)
+    incoming, _, _ = _batch(spark, root, snapshot, columns=("list_price", "status", "file_name"))
     return S.diff_snapshot(incoming, listing_table(spark, root), compare)
 
 

@@ -7,6 +7,8 @@ files (one per property type).  ``feed_rows`` holds one row per landed line and
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,26 +90,28 @@ def keyed(lines: DataFrame) -> DataFrame:
     return lines.filter(nonempty(F.col("list_no")))
 
 
-def _pick_line(lines: DataFrame, keys: list[str], last: bool) -> DataFrame:
+def _pick_line(lines: DataFrame, keys: list[str], columns: Sequence[str] | None, last: bool) -> DataFrame:
     # One aggregate per key with map-side combine: a key that fills a third of
     # the lines is folded before the shuffle instead of landing in one task.
-    cols = [c for c in lines.columns]
+    kept = [c for c in lines.columns if columns is None or c in keys or c in columns]
     # file order, line order, then the content itself: conflicting copies of a line resolve the same way
-    order = F.struct(file_rank(F.col("file_name")).alias("r"), F.col("line_no"),
-                     *[F.col(c) for c in FEED_COLUMNS if c in lines.columns])
-    pick = F.max_by if last else F.min_by
-    picked = lines.groupBy(*keys).agg(pick(F.struct(*cols), order).alias("_line"))
-    return picked.select("_line.*")
+    content = sorted((c for c in kept if c not in keys and c != "line_no"), key=lambda c: c not in FEED_COLUMNS)
+    line = F.struct(file_rank(F.col("file_name")).alias("_file"), "line_no", *content)
+    picked = lines.groupBy(*keys).agg((F.max if last else F.min)(line).alias("_line"))
+    return picked.select(*[c if c in keys else f"_line.{c}" for c in kept])
+
 
+def last_line_per_key(lines: DataFrame, keys: list[str] | None = None, columns: Sequence[str] | None = None) -> DataFrame:
+    """Per key, the last line in file order (SF..MH) then line order.
 
-def last_line_per_key(lines: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Per key, the last line in file order (SF..MH) then line order."""
-    return _pick_line(lines, keys or ["snapshot_id", "list_no"], last=True)
+    ``columns`` names those that are used besides the keys; no others are read or shuffled.
+    """
+    return _pick_line(lines, keys or ["snapshot_id", "list_no"], columns, last=True)
 
 
-def first_line_per_key(lines: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Per key, the first line in file order (SF..MH) then line order."""
-    return _pick_line(lines, keys or ["snapshot_id", "list_no"], last=False)
+def first_line_per_key(lines: DataFrame, keys: list[str] | None = None, columns: Sequence[str] | None = None) -> DataFrame:
+    """Per key, the first line in file order (SF..MH) then line order; ``columns`` as for the last line."""
+    return _pick_line(lines, keys or ["snapshot_id", "list_no"], columns, last=False)
 
 
 def delivered_files(spark: SparkSession, folder: str) -> dict[str, tuple[str, int]]:

@@ -43,6 +43,19 @@ def test_snapshot_filter_reaches_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(snapshot_id), EqualTo(snapshot_id," in plan
 
 
+def test_feed_jobs_read_only_their_columns(spark, sf001):
+    jobs = [feeds.listing_lifecycle, feeds.listing_change_history, feeds.listing_price_changes, feeds.days_on_market,
+            feeds.town_market_summary, feeds.price_quantiles_by_town, feeds.town_inventory_flow,
+            feeds.contact_area_listings, feeds.dedup_first_seen, sync.snapshot_diff]
+    for job in jobs:
+        assert "remarks" not in _plan(job(spark, sf001)), job.__name__
+
+
+def test_report_scans_the_lines_once(spark, sf001):
+    scans = [line for line in _plan(feeds.feed_validation_report(spark, sf001)).splitlines() if "FileScan" in line]
+    assert sum("remarks#" in scan for scan in scans) == 1
+
+
 def test_positions_inside_a_hot_group(spark):
     import datetime as dt
 
