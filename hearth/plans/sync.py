@@ -25,11 +25,13 @@ from hearth.session import new_work_dir
 from hearth.sources import tables as TB
 from hearth.sources.feeds import (FILE_ORDER, keyed, last_line_per_key, first_line_per_key, marker_time,
                                   newest_marked_snapshot, previous_marked_snapshot, snapshot_lines)
-from hearth.sources.store import TableStore
-from hearth.sources.tables import LISTING_COLUMNS, listing_table, read_table
+from hearth.sources.store import Dealt, TableStore
+from hearth.sources.tables import LISTING_COLUMNS, LISTING_SCHEMA, listing_table, read_table
 
 APPLIED = "snapshot_sync"
 DEFAULT_SAMPLE_PREFIXES = ("MA", "TEST")
+LEAST_FOLDERS = 8  # that synced listings are dealt into by key
+FOLDER_ROWS = 500_000  # listings for which there is one more folder
 
 MANIFEST_SCHEMA = "file_name string, snapshot_id bigint, processed_at timestamp, file_path string"
 RUNS_SCHEMA = ("run_id bigint, started_at timestamp, duration double, status string, error string, "
@@ -198,17 +200,31 @@ def run_dedup_cleanup(spark: SparkSession, root: str, store_dir: str | None = No
 # -- snapshot sync -----------------------------------------------------------
 @dataclass
 class SyncResult:
+    """What a snapshot changes in ``listings``; ``actions`` has one row per affected key with its new document."""
+
     snapshot_id: int
-    changes: DataFrame
-    table: DataFrame
+    listings: DataFrame
+    actions: DataFrame | None
+    now: datetime
     files_read: list
     files_skipped: list
     lines_read: int
 
+    @property
+    def changes(self) -> DataFrame:
+        if self.actions is None:
+            return self.listings.sparkSession.createDataFrame([], "listing_key string, op string")
+        return self.actions.select("listing_key", "op")
+
+    @property
+    def table(self) -> DataFrame:
+        """The whole next listing table."""
+        return self.listings if self.actions is None else S.apply_sync(self.listings, self.actions, self.actions, self.now)
+
 
 def plan_sync(listings: DataFrame, feed_rows: DataFrame, feed_files: DataFrame, snapshot: int,
               previous: int | None, now) -> SyncResult:
-    """Change set and next table for one marked snapshot (nothing is written here).
+    """Change set of one marked snapshot (nothing is published here).
 
     Files unchanged since ``previous`` are skipped; keys missing from the feed
     are sold only when their own source file was read.  The file comparison is
@@ -222,8 +238,7 @@ def plan_sync(listings: DataFrame, feed_rows: DataFrame, feed_files: DataFrame,
     lines_read = sum(r["lines"] for r in per_file if r["changed"])
     spark = listings.sparkSession
     if lines_read == 0:
-        empty = spark.createDataFrame([], "listing_key string, op string")
-        return SyncResult(snapshot, empty, listings, read, skipped, 0)
+        return SyncResult(snapshot, listings, None, now, read, skipped, 0)
     incoming = last_line_per_key(keyed(lines_s.filter(F.col("file_name").isin(read))), ["list_no"])
     read_df = spark.createDataFrame([(f,) for f in with_lines], "file_name string")
     all_read = set(FILE_ORDER) <= set(read)
@@ -234,8 +249,28 @@ def plan_sync(listings: DataFrame, feed_rows: DataFrame, feed_files: DataFrame,
     # to the shared checkpoint folder instead of recomputing the join each time
     actions = (changes.join(docs.select("listing_key", "data", "raw"), "listing_key", "left")
                .checkpoint(eager=True))
-    table = S.apply_sync(listings, actions, actions, now)
-    return SyncResult(snapshot, actions.select("listing_key", "op"), table, read, skipped, lines_read)
+    return SyncResult(snapshot, listings, actions, now, read, skipped, lines_read)
+
+
+def changed_listings(store: TableStore, result: SyncResult) -> dict[str, Dealt]:
+    """The listing table's part of a commit: the folders with changed keys, or all of them the first time.
+
+    At most one number per folder comes to the driver.
+    """
+    folders = store.folders(TB.LISTING_TABLE)
+    if not folders:
+        folders = LEAST_FOLDERS + result.listings.count() // FOLDER_ROWS
+        return {TB.LISTING_TABLE: Dealt(result.table, S.key_folder(folders), folders)}
+    if result.actions is None:
+        return {}
+    id_unused = F.lit(None).cast("long").alias("id")  # every changed row has a key
+    touched = result.actions.select("listing_key", id_unused).select(S.key_folder(folders).alias("folder")).distinct()
+    numbers = sorted(r["folder"] for r in touched.collect())
+    if not numbers:
+        return {}
+    rows = S.apply_sync(store.read_folders(TB.LISTING_TABLE, numbers, LISTING_SCHEMA), result.actions, result.actions, result.now,
+                        S.next_ids_base(result.listings))
+    return {TB.LISTING_TABLE: Dealt(rows, S.key_folder(folders), folders, numbers)}
 
 
 def manifest_after(store: TableStore, feed_files: DataFrame, snapshot: int, read: list, now) -> DataFrame:
@@ -267,10 +302,10 @@ def with_run(spark: SparkSession, store: TableStore, started_at, started: float,
 
 def commit_sync(spark: SparkSession, store: TableStore, feed_files: DataFrame, result: SyncResult, now,
                 started: float, trigger: str = "scheduled", extra_tables: dict | None = None) -> int:
-    """Publish table, change set, manifest, run record and the snapshot reached together."""
+    """Publish changed listings, change set, manifest, run record and the snapshot reached together."""
     counts = {r["op"]: r["count"] for r in result.changes.groupBy("op").count().collect()}
     tables = {
-        TB.LISTING_TABLE: result.table,
+        **changed_listings(store, result),
         "sync_changes": result.changes,
         "file_manifest": manifest_after(store, feed_files, result.snapshot_id, result.files_read, now),
         TB.SYNC_RUNS: with_run(spark, store, now, started, None, trigger, result.snapshot_id, counts),

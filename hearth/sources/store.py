@@ -7,7 +7,8 @@ take the newest marker, so a job's tables (for example listings, manifest and
 run log) become visible together or not at all.  One writer at a time.
 
 A table is a list of folders: publishing replaces the list, appending adds to it,
-so a log or a table of deliveries grows without being written again.  A marker also
+so a log or a table of deliveries grows without being written again.  A table can also
+be dealt into numbered folders, of which a job replaces only those it changes.  A marker also
 carries the progress of every stream that works on the store.  Commits of other jobs
 pass it on, so a stream finds its place again whatever happened in between.
 """
@@ -16,10 +17,40 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Collection
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
+FOLDER = "folder"
+
+
+@dataclass
+class Dealt:
+    """Rows of a table in ``folders`` numbered folders; ``number`` gives a row's folder, from 0.
+
+    ``only`` names the folders that the rows replace, all of them if not given.
+    """
+
+    rows: DataFrame
+    number: Column
+    folders: int
+    only: Collection[int] | None = None
+
+    def write(self, path: str) -> dict[int, str]:
+        """Write the rows; returns the path of each folder that has any."""
+        rows = self.rows.withColumn(FOLDER, self.number)
+        numbers = range(self.folders) if self.only is None else self.only
+        rows.repartition(len(numbers), FOLDER).write.mode("errorifexists").partitionBy(FOLDER).parquet(path)
+        return {i: f"{path}/{FOLDER}={i}" for i in numbers}
+
+
+def _number(path: str) -> int | None:
+    """Number of a dealt table's folder; None for any other folder."""
+    name, _, number = path.rpartition("/")[2].partition("=")
+    return int(number) if name == FOLDER and number.isdigit() else None
+
 
 class TableStore:
     """Tables under ``root``: data in ``v{n}-{attempt}/{table}``, commits in ``_commits/{n:09d}.json``."""
@@ -70,6 +101,15 @@ class TableStore:
     def has(self, name: str) -> bool:
         return name in self.commit_info()["tables"]
 
+    def folders(self, name: str) -> int:
+        """Number of folders that a table's rows are dealt into; 0 if they are not."""
+        return self.commit_info().get("folders", {}).get(name, 0)
+
+    def read_folders(self, name: str, numbers: Collection[int], schema: T.StructType) -> DataFrame:
+        """The rows in some of a table's numbered folders."""
+        paths = [p for p in self.commit_info()["tables"][name] if _number(p) in numbers]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         """Newest committed state of a table; a missing table reads as empty when a schema is given."""
         tables = self.commit_info()["tables"]
@@ -80,12 +120,12 @@ class TableStore:
         return self.spark.read.parquet(*tables[name])
 
     # -- writes ------------------------------------------------------------
-    def publish(self, tables: dict[str, DataFrame], info: dict | None = None, append: dict[str, DataFrame] | None = None,
+    def publish(self, tables: dict[str, DataFrame | Dealt], info: dict | None = None, append: dict[str, DataFrame] | None = None,
                 progress: dict[str, dict] | None = None) -> int:
         """Write the given tables as the next version and commit them together.
 
         Tables in ``append`` gain the given rows, and tables not given keep their
-        previous version.  ``progress`` names streams and where they are now; other
+        previous version, as do the folders of a dealt table that are not replaced.  ``progress`` names streams and where they are now; other
         streams keep their place.  The data is written
         before the marker, so a failed job leaves no visible change.  Each attempt
         writes to its own folder, and the marker gets its name once it is complete,
@@ -94,12 +134,21 @@ class TableStore:
         current = self.commit_info()
         version = current["version"] + 1
         attempt = uuid.uuid4().hex[:12]
-        locations = dict(current["tables"])
+        locations, folders = dict(current["tables"]), dict(current.get("folders", {}))
         for name, df in [*tables.items(), *(append or {}).items()]:
             path = f"{self.root}/v{version}-{attempt}/{name}"
+            folders.pop(name, None)
+            if isinstance(df, Dealt):
+                written = df.write(path)
+                kept = [] if df.only is None else [p for p in locations[name] if _number(p) not in written]
+                locations[name] = kept + [p for p in written.values() if self._fs.exists(self._Path(p))]
+                if locations[name]:
+                    folders[name] = df.folders
+                    continue
+                path, df = f"{path}/none", df.rows.limit(0)  # a table without rows still has columns
             df.write.mode("errorifexists").parquet(path)
             locations[name] = [*(current["tables"].get(name, []) if name in (append or {}) else []), path]
-        marker = {"version": version, "tables": locations, "info": info or {},
+        marker = {"version": version, "tables": locations, "folders": folders, "info": info or {},
                   "progress": current["progress"] | (progress or {})}
         final = self._Path(f"{self.root}/_commits/{version:09d}.json")
         draft = self._Path(f"{self.root}/_commits/_{version:09d}-{attempt}")

@@ -86,6 +86,29 @@ def test_unchanged_snapshot_reads_nothing(spark, scenario):
     assert result.lines_read == 0 and result.changes.count() == 0
 
 
+def test_one_change_leaves_other_folders_untouched(spark, tmp_path):
+    # Made-up snapshots: the second changes one price, the third also brings a new listing, the fourth nothing.
+    prices = {1: {}, 2: {"K7": "150"}, 3: {"K7": "150", "NEW": "10"}, 4: {"K7": "150", "NEW": "10"}}
+    keys = [f"K{i}" for i in range(60)]
+    rows = [line(s, "idx_sf.txt", n, k, price) for s, changed in prices.items()
+            for n, (k, price) in enumerate((dict.fromkeys(keys, "100") | changed).items())]
+    feed_rows = spark.createDataFrame(rows, FEED_SCHEMA)
+    feed_files = spark.createDataFrame([(s, "idx_sf.txt", f"landing/{s}", T1, "ok", T1) for s in prices],
+                                       "snapshot_id bigint, file_name string, file_path string, landed_at timestamp, "
+                                       "outcome string, marker_at timestamp")
+    store = TableStore(spark, str(tmp_path))
+    listings, folders = spark.createDataFrame([stored(1, None, "1", "ACT", None)], LISTING_SCHEMA), []
+    for s in prices:
+        commit_sync(spark, store, feed_files, plan_sync(listings, feed_rows, feed_files, s, None, T1), T1, 0.0)
+        listings = store.read("listing_docs")
+        assert listings.columns == LISTING_SCHEMA.fieldNames()
+        assert {r["listing_key"]: r["listprice"] for r in listings.collect()} == {None: "1"} | dict.fromkeys(keys, "100") | prices[s]
+        folders.append(set(store.commit_info()["tables"]["listing_docs"]))
+    assert [len(b - a) for a, b in zip(folders, folders[1:])] == [1, 1, 0]
+    ids = sorted(r["id"] for r in listings.collect())
+    assert ids == list(range(1, 63))
+
+
 def test_refuses_snapshot_without_marker(spark, smallest):
     with pytest.raises(ValueError):
         snapshot_sync(spark, smallest, snapshot=10_000)
