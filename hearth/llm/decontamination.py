@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearth.llm.text_arrays import SHINGLE_WORDS, shingle_hashes, slices, word_hashes
+from hearth.llm.text_arrays import SHINGLE_WORDS, power_table, shingle_hashes, slices, word_hashes
 
 COVERAGE = 0.8
 ITEMS_BYTES = 64 << 20  # benchmark text that tasks hold at once; more is matched in several passes
@@ -29,37 +29,67 @@ def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return word_hashes(pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"[^\pL\pM\pN]+", " "))
 
 
-def tile(item: np.ndarray, doc: np.ndarray, starts: np.ndarray, least: int = SHINGLE_WORDS) -> list[tuple[int, int, int]]:
-    """Tiles ``(item position, document position, length)``, longest first.
+class Runs:
+    """Words of a text with a hash of any run of them at hand."""
 
-    ``starts`` are the document positions at which a run shared with the item may begin.
+    def __init__(self, words: np.ndarray):
+        up, self.down = power_table(len(words) + 1)
+        self.size = len(words)
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * up[:len(words)])])
+
+    def hashes(self, starts: np.ndarray, length: int) -> np.ndarray:
+        return (self.sums[starts + length] - self.sums[starts]) * self.down[starts]
+
+
+def _free(starts: np.ndarray, length: int, size: int, tiles: list[tuple[int, int]]) -> np.ndarray:
+    """Those of ``starts`` whose run of ``length`` fits into ``size`` words and touches no tile ``(start, length)``."""
+    starts = starts[starts + length <= size]
+    begins, ends = np.sort([a for a, _ in tiles]), np.sort([a + n for a, n in tiles])
+    return starts[np.searchsorted(begins, starts + length) == np.searchsorted(ends, starts, "right")]
+
+
+def tile(item: Runs, doc: Runs, starts: np.ndarray, least: int = SHINGLE_WORDS) -> list[tuple[int, int, int]]:
+    """Tiles ``(item position, document position, length)``, longest first, then by document position.
+
+    ``starts`` are the document positions at which a run shared with the item may begin, ascending.
+    Runs are compared by hash, one length at a time, so a text that repeats itself takes no longer than another.
     """
-    places: dict[int, list[int]] = {}
-    runs, _ = shingle_hashes(item, np.array([0, len(item)]), least)
-    for i, key in enumerate(runs.tolist()):
-        places.setdefault(key, []).append(i)
-    window = np.lib.stride_tricks.sliding_window_view(doc, least)
-    keys = shingle_hashes(window[starts].ravel(), np.arange(len(starts) + 1) * least, least)[0].tolist()
-    seeds = [(i, int(j)) for j, key in zip(starts, keys) for i in places.get(key, ())]
-    free_item, free_doc, tiles = np.ones(len(item), bool), np.ones(len(doc), bool), []
-    while seeds:
-        longest, found, left = least, [], []
-        for i, j in seeds:
-            if not (free_item[i:i + least].all() and free_doc[j:j + least].all()):
-                continue  # what is left of a cut run starts at another seed
-            left.append((i, j))
-            n = min(len(item) - i, len(doc) - j)
-            same = (item[i:i + n] == doc[j:j + n]) & free_item[i:i + n] & free_doc[j:j + n]
-            n = n if same.all() else int(same.argmin())
-            if n > longest:
-                longest, found = n, []
-            if n == longest:
-                found.append((i, j))
-        for i, j in found:
-            if free_item[i:i + longest].all() and free_doc[j:j + longest].all():
-                free_item[i:i + longest] = free_doc[j:j + longest] = False
-                tiles.append((i, j, longest))
-        seeds = left if found else []
+    tiles: list[tuple[int, int, int]] = []
+
+    def shared(length: int) -> tuple[np.ndarray, ...]:
+        """Free runs of this length: item positions and hashes, document positions and hashes where both agree."""
+        mine = _free(np.arange(item.size), length, item.size, [(i, n) for i, _, n in tiles])
+        theirs = _free(starts, length, doc.size, [(j, n) for _, j, n in tiles])
+        keys, found = item.hashes(mine, length), doc.hashes(theirs, length)
+        same = np.isin(found, keys)
+        return mine, keys, theirs[same], found[same]
+
+    starts = shared(least)[2]
+    longest = min(item.size, doc.size)
+    while len(starts) and longest >= least:
+        low = least - 1
+        while low < longest:  # a shared run holds shared runs of every lesser length, so halving finds the longest
+            middle = (low + longest + 1) // 2
+            low, longest = (middle, longest) if len(shared(middle)[2]) else (low, middle - 1)
+        if longest < least:
+            break
+        mine, keys, theirs, found = shared(longest)
+        places: dict[int, list[int]] = {}
+        for i, key in zip(mine[::-1].tolist(), keys[::-1].tolist()):
+            places.setdefault(key, []).append(i)
+        used = np.zeros(item.size, bool)
+        while len(theirs):
+            options = places[int(found[0])]
+            while options and used[options[-1]:options[-1] + longest].any():
+                options.pop()
+            if options:
+                used[options[-1]:options[-1] + longest] = True
+                tiles.append((options[-1], int(theirs[0]), longest))
+                rest = slice(np.searchsorted(theirs, theirs[0] + longest), None)
+            else:
+                rest = found != found[0]  # the item has no such run left
+            theirs, found = theirs[rest], found[rest]
+        longest -= 1
     return tiles
 
 
@@ -77,9 +107,8 @@ class BenchmarkIndex:
     def build(cls, items: pa.Table) -> BenchmarkIndex:
         words, at = plain_words(items["text"].combine_chunks())
         seeds, owner = shingle_hashes(words, at)
-        long = np.diff(at)[owner] >= SHINGLE_WORDS
-        order = np.argsort(seeds[long], kind="stable")
-        return cls(items["item_id"].to_pylist(), words, at, seeds[long][order], owner[long][order])
+        order = np.argsort(seeds, kind="stable")
+        return cls(items["item_id"].to_pylist(), words, at, seeds[order], owner[order])
 
     def leaks(self, texts: pa.Array, coverage: float) -> list[tuple[int, int, float, int]]:
         """``(text, item, covered share, number of tiles)`` of each leaked item."""
@@ -92,16 +121,18 @@ class BenchmarkIndex:
         found = []
         for text in np.unique(whose[hits]):
             own = hits[whose[hits] == text]
-            doc = words[at[text]:at[text + 1]]
-            if len(doc) < SHINGLE_WORDS:
+            first = np.unique(spot[own])
+            last = np.searchsorted(self.seeds, self.seeds[first], "right")
+            items = np.unique(np.concatenate([self.owner[a:b] for a, b in zip(first, last)])).tolist()
+            size = at[text + 1] - at[text]
+            if size < SHINGLE_WORDS:  # its one run is the whole text, and so is the item's
+                found += [(int(text), k, 1.0, 1) for k in items]
                 continue
-            starts = own - np.searchsorted(whose, text)
-            ends = np.searchsorted(self.seeds, runs[own], "right")
-            items = {int(k) for a, b in set(zip(spot[own].tolist(), ends.tolist())) for k in self.owner[a:b]}
-            for k in sorted(items):
-                item = self.words[self.at[k]:self.at[k + 1]]
+            doc, starts = Runs(words[at[text]:at[text + 1]]), own - np.searchsorted(whose, text)
+            for k in items:
+                item = Runs(self.words[self.at[k]:self.at[k + 1]])
                 tiles = tile(item, doc, starts)
-                share = sum(n for _, _, n in tiles) / len(item)
+                share = sum(n for _, _, n in tiles) / item.size
                 if share >= coverage:
                     found.append((int(text), k, share, len(tiles)))
         return found
@@ -121,8 +152,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
                id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Every leaked item: ``(doc_id, item_id, coverage, n_tiles)`` per document and benchmark item.
 
-    Null and empty texts leak nothing.  Items under five words are too common to
-    tell a leak and are not searched.  Rows with a null id are searched as others.
+    Null and empty texts leak nothing.  Items under five words are too common within
+    texts to tell a leak, so only a document that consists of one leaks it.  Rows with a null id are searched as others.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     schema = "doc_id long, item_id long, coverage double, n_tiles int"

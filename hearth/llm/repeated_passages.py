@@ -32,6 +32,7 @@ from hearth.session import checkpoint_root, new_work_dir
 LENGTH = 100
 ANCHOR = 24
 BLOCK = 1 << 18  # windows handled at once
+STRETCH = 1 << 20  # bytes of a document whose repeated windows one task joins into spans
 SLOT_BITS = 28
 CELL_SEGMENTS = 40_000  # segments whose windows one task sorts; a busier anchor is counted by shuffled windows
 
@@ -153,6 +154,11 @@ def _runs(doc: np.ndarray, start: np.ndarray) -> pa.Table:
     return pa.table({"doc_id": doc[new], "start": start[new], "stop": start[last] + LENGTH})
 
 
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from _runs(batch.column("doc_id").to_numpy(), batch.column("start").to_numpy()).to_batches()
+
+
 def _sorted_repeats(cell: pa.Table) -> pa.Table:
     """Sort a cell's windows and keep those equal to an earlier one."""
     keys, doc, start = _windows(cell)
@@ -195,8 +201,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     windows = parts.join(busy, "anchor", "left_semi").select("doc_id", "start", "bytes").mapInArrow(_window_rows, "key long, doc_id long, start long")
     earliest = windows.groupBy("key").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
     repeats = windows.join(earliest, "key").where(F.struct("doc_id", "start") != F.col("first"))
-    return (copies.union(_in_cells(parts.join(busy, "anchor", "left_anti"), cells))
-            .union(repeats.select("doc_id", "start", F.col("start") + LENGTH)))
+    near = F.col("start").bitwiseAND(F.lit(-STRETCH))
+    spans = (repeats.select("doc_id", "start").repartition("doc_id", near).sortWithinPartitions("doc_id", "start")
+             .mapInArrow(_joined, "doc_id long, start long, stop long"))
+    return copies.union(_in_cells(parts.join(busy, "anchor", "left_anti"), cells)).union(spans)
 
 
 def _in_cells(parts: DataFrame, cells: int) -> DataFrame:

@@ -53,7 +53,7 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = SLICE_BYTES) ->
         start = stop
 
 
-def _power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse, grown when a longer span needs them."""
     if len(_powers["up"]) < n:
         for key, base in (("up", _BASE), ("down", pow(_BASE, -1, 2**64))):
@@ -71,7 +71,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray, block:
         low = starts[i]
         j = max(i + 1, int(np.searchsorted(stops, low + block, "right")))
         high = int(stops[i:j].max())
-        up, down = _power_table(max(high - low, block))
+        up, down = power_table(max(high - low, block))
         sums = np.zeros(high - low + 1, np.uint64)
         part = data[low:high]
         values = _BYTE_VALUES[part] if part.dtype == np.uint8 else (part + _STEP) * _STEP

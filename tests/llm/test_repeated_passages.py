@@ -69,6 +69,13 @@ def test_cells_get_one_copy_of_each_segment(spark, monkeypatch):
     assert 0 < sum(sent) < 100
 
 
+def test_neighbouring_windows_of_busy_anchors_are_joined(spark, monkeypatch):
+    monkeypatch.setattr(rp, "CELL_SEGMENTS", 1)
+    passage = " ".join(words(random.Random(4), 30))
+    df = spark.createDataFrame([(i, chr(97 + i) + passage + chr(97 + i)) for i in range(26)], "doc_id long, text string")
+    assert 25 <= rp.repeated_spans(df).count() <= 26 * 4
+
+
 def test_block_borders(monkeypatch, spark, texts):
     monkeypatch.setattr(rp, "BLOCK", 64)
     some = dict(list(texts.items())[:12])
