@@ -7,7 +7,7 @@ nothing.  Map columns are stored as JSON text, as a relational target expects.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,20 +45,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def copy_table(spark: SparkSession, source: DataFrame, target_path: str, keys: list[str]) -> tuple[int, int]:
     """Append source rows missing from the target (creating it); returns (copied, target rows)."""
-    rows = as_relational(source)
+    new, before = as_relational(source), 0
     if _exists(spark, target_path):
         existing = spark.read.parquet(target_path)
-        new = rows.join(existing.select(*keys).distinct(), keys, "left_anti")
-    else:
-        new = rows
-    # stage the new rows first: the target cannot be read and appended in one plan
-    staged_path = f"{target_path}.staging-{spark.sparkContext.applicationId}-{id(new)}"
-    new.write.mode("errorifexists").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    copied = staged.count()
-    if copied or not _exists(spark, target_path):
-        staged.write.mode("append").parquet(target_path)
-    return copied, spark.read.parquet(target_path).count()
+        new, before = new.join(existing.select(*keys).distinct(), keys, "left_anti"), existing.count()
+    copied = Observation()  # rows are counted as they are written
+    new.observe(copied, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(target_path)
+    return copied.get["rows"], before + copied.get["rows"]
 
 
 def copy_tables(spark: SparkSession, root: str, target: str) -> DataFrame:

@@ -186,11 +186,9 @@ def run_dedup_cleanup(spark: SparkSession, root: str, store_dir: str | None = No
     census = D.duplicate_summary(listings).first().asDict()
     survivors = D.dedup_latest(listings, null_keys_survive=True)
     store = open_store(spark, store_dir, "cleanup")
-    path = store.root + "/_staging/listing_docs"
-    survivors.write.mode("errorifexists").parquet(path)
-    staged = spark.read.parquet(path)
-    D.assert_unique(staged)
-    removed = census["total_rows"] - staged.count()
+    staged = store.stage(TB.LISTING_TABLE, survivors)
+    D.assert_unique(staged.rows)
+    removed = census["total_rows"] - staged.rows.count()
     version = store.publish({TB.LISTING_TABLE: staged}, {"job": "dedup_cleanup", "census": census,
                                                          "rows_removed": removed})
     out = store.read(TB.LISTING_TABLE).select("id", "listing_key", "updated_at")

@@ -42,10 +42,19 @@ class Dealt:
         """Write the rows; returns the path of each folder that has any."""
         rows = self.rows.withColumn(FOLDER, self.number)
         numbers = range(self.folders) if self.only is None else self.only
-        rows.repartition(len(numbers), FOLDER).write.mode("errorifexists").partitionBy(FOLDER).parquet(path)
+        # Rebalancing gives a folder with very many rows to several tasks.
+        rows.hint("rebalance", FOLDER).write.mode("errorifexists").partitionBy(FOLDER).parquet(path)
         return {i: f"{path}/{FOLDER}={i}" for i in numbers}
 
 
+@dataclass
+class Staged:
+    """A table's next rows, written ahead of the commit that names their folder."""
+
+    path: str
+    rows: DataFrame
+
+
 def _number(path: str) -> int | None:
     """Number of a dealt table's folder; None for any other folder."""
     name, _, number = path.rpartition("/")[2].partition("=")
@@ -120,7 +129,13 @@ class TableStore:
         return self.spark.read.parquet(*tables[name])
 
     # -- writes ------------------------------------------------------------
-    def publish(self, tables: dict[str, DataFrame | Dealt], info: dict | None = None, append: dict[str, DataFrame] | None = None,
+    def stage(self, name: str, rows: DataFrame) -> Staged:
+        """Write a table's next rows, so that a job can check them before it publishes them."""
+        path = f"{self.root}/staged-{uuid.uuid4().hex[:12]}/{name}"
+        rows.write.mode("errorifexists").parquet(path)
+        return Staged(path, self.spark.read.parquet(path))
+
+    def publish(self, tables: dict[str, DataFrame | Dealt | Staged], info: dict | None = None, append: dict[str, DataFrame] | None = None,
                 progress: dict[str, dict] | None = None) -> int:
         """Write the given tables as the next version and commit them together.
 
@@ -138,6 +153,9 @@ class TableStore:
         for name, df in [*tables.items(), *(append or {}).items()]:
             path = f"{self.root}/v{version}-{attempt}/{name}"
             folders.pop(name, None)
+            if isinstance(df, Staged):
+                locations[name] = [df.path]
+                continue
             if isinstance(df, Dealt):
                 written = df.write(path)
                 kept = [] if df.only is None else [p for p in locations[name] if _number(p) not in written]
