@@ -13,11 +13,11 @@ from __future__ import annotations
 import argparse
 
 from hearth.plans import copy as copy_jobs
-from hearth.plans import crm, feeds, listings, sync
+from hearth.plans import crm, feeds, listings, quick_search, sync
 from hearth.session import build_session
 from hearth.streaming import crm_stream, snapshot_stream
 
-MODULES = [listings, feeds, sync, crm, copy_jobs, snapshot_stream, crm_stream]
+MODULES = [listings, quick_search, feeds, sync, crm, copy_jobs, snapshot_stream, crm_stream]
 
 
 def find_job(name: str):
