@@ -22,6 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -159,9 +160,10 @@ def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _runs(batch.column("doc_id").to_numpy(), batch.column("start").to_numpy()).to_batches()
 
 
-def _sorted_repeats(cell: pa.Table) -> pa.Table:
-    """Sort a cell's windows and keep those equal to an earlier one."""
-    keys, doc, start = _windows(cell)
+def _sorted_repeats(cell: pa.Table, chosen: pa.Table) -> pa.Table:
+    """Sort the windows of a cell's chosen segments and keep those equal to an earlier one."""
+    places = (_place_keys(rows.column("doc_id").to_numpy(), rows.column("start").to_numpy()) for rows in (cell, chosen))
+    keys, doc, start = _windows(cell.filter(pa.array(np.isin(*places))))
     order = np.lexsort((start, doc, keys))
     later = order[1:][keys[order[1:]] == keys[order[:-1]]]
     return _runs(doc[later], start[later])
@@ -190,26 +192,28 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     mixed = firsts.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
     # Later copies are already removed whole, so one copy of each content is enough and a cell holds no more than its contents.
-    chosen = firsts.join(mixed.select("anchor"), "anchor").select("first.*").checkpoint()
+    chosen = firsts.join(mixed.select("anchor"), "anchor").select("anchor", "first.*").checkpoint()
     parts = docs.mapInArrow(_segment_bytes(KeyFilter(chosen.mapInArrow(_chosen_keys, "key long"))),
-                            "anchor long, doc_id long, start long, bytes binary").join(chosen, ["doc_id", "start"], "left_semi")
+                            "anchor long, doc_id long, start long, bytes binary")
     busy = mixed.where(F.col("n") > CELL_SEGMENTS).select("anchor").checkpoint()
-    cells = 1 + (mixed.agg(F.sum("n")).first()[0] or 0) // CELL_SEGMENTS
+    cell = F.pmod(F.xxhash64("anchor"), F.lit(1 + (mixed.agg(F.sum("n")).first()[0] or 0) // CELL_SEGMENTS))
     if busy.isEmpty():
-        return copies.union(_in_cells(parts, cells))
-    parts = parts.checkpoint()
+        return copies.union(_in_cells(parts.withColumn("cell", cell), chosen.withColumn("cell", cell)))
+    parts = parts.join(chosen, ["anchor", "doc_id", "start"], "left_semi").checkpoint()
     windows = parts.join(busy, "anchor", "left_semi").select("doc_id", "start", "bytes").mapInArrow(_window_rows, "key long, doc_id long, start long")
     earliest = windows.groupBy("key").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
     repeats = windows.join(earliest, "key").where(F.struct("doc_id", "start") != F.col("first"))
     near = F.col("start").bitwiseAND(F.lit(-STRETCH))
     spans = (repeats.select("doc_id", "start").repartition("doc_id", near).sortWithinPartitions("doc_id", "start")
              .mapInArrow(_joined, "doc_id long, start long, stop long"))
-    return copies.union(_in_cells(parts.join(busy, "anchor", "left_anti"), cells)).union(spans)
+    quiet = parts.join(busy, "anchor", "left_anti").withColumn("cell", cell)
+    return copies.union(_in_cells(quiet, chosen.withColumn("cell", cell))).union(spans)
 
 
-def _in_cells(parts: DataFrame, cells: int) -> DataFrame:
-    cell = F.pmod(F.xxhash64("anchor"), F.lit(cells)).alias("cell")
-    return parts.groupBy(cell).applyInArrow(_sorted_repeats, "doc_id long, start long, stop long")
+def _in_cells(parts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Repeats among the chosen segments of each ``cell``; their bytes are moved once, straight to the cell."""
+    parts, chosen = parts.drop("anchor").groupBy("cell"), chosen.drop("anchor").groupBy("cell")
+    return parts.cogroup(chosen).applyInArrow(_sorted_repeats, "doc_id long, start long, stop long")
 
 
 def _chosen_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,6 +222,22 @@ def _chosen_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"key": _place_keys(doc_id, start)})
 
 
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's spans in order, with those that overlap or touch made one."""
+    for batch in batches:
+        spans = batch.column("spans")
+        counts, flat = pc.list_value_length(spans).to_numpy(), spans.flatten()
+        base = np.repeat(np.arange(len(counts)) << 32, counts)  # no text has 2**32 bytes, so documents stay apart
+        start, stop = (base + pc.struct_field(flat, name).to_numpy() for name in ("start", "stop"))
+        order = np.argsort(start)
+        start, stop = start[order], np.maximum.accumulate(stop[order])
+        first = np.flatnonzero(np.append(True, start[1:] > stop[:-1])[:len(start)])
+        start, stop = start[first], stop[np.append(first[1:], len(stop))[:len(first)] - 1]
+        at = np.searchsorted(start >> 32, np.arange(len(counts) + 1)).astype(np.int32)
+        joined = pa.StructArray.from_arrays([pa.array(x & 0xFFFFFFFF) for x in (start, stop)], ["start", "stop"])
+        yield pa.record_batch({"doc_id": batch.column("doc_id"), "spans": pa.ListArray.from_arrays(at, joined)})
+
+
 def _trim(text: str | None, spans: list[dict] | None) -> tuple[bytes, bytes, int]:
     """The text's bytes, those outside all spans, and the number of separate removed runs."""
     raw = (text or "").encode("utf-8", "surrogatepass")
@@ -264,7 +284,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     spans = repeated_spans(texts.where("doc_id is not null")).groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "stop")).alias("spans")).checkpoint()
+        F.collect_list(F.struct("start", "stop")).alias("spans")).mapInArrow(
+            _merged, "doc_id long, spans array<struct<start: long, stop: long>>").checkpoint()
     touched = KeyFilter(spans.select("doc_id"))
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"
     whole = texts.mapInArrow(_only(touched, False), texts.schema).mapInArrow(_results, schema)

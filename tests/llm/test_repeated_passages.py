@@ -90,3 +90,10 @@ def test_odd_rows(odd_docs, no_docs):
     rows = rp.remove_repeated_passages(odd_docs).collect()
     assert len(rows) == odd_docs.count() and all(r.n_removed == 0 for r in rows)
     assert rp.remove_repeated_passages(no_docs).count() == 0
+
+
+def test_spans_of_a_document_are_merged(spark):
+    rows = [(1, [(40, 50), (0, 10), (10, 12), (2, 5)]), (2, [(5, 9)]), (3, [(0, 100), (20, 30), (99, 120), (121, 130)])]
+    df = spark.createDataFrame(rows, "doc_id long, spans array<struct<start: long, stop: long>>").coalesce(1)
+    merged = {r.doc_id: [tuple(s) for s in r.spans] for r in df.mapInArrow(rp._merged, df.schema).collect()}
+    assert merged == {1: [(0, 12), (40, 50)], 2: [(5, 9)], 3: [(0, 120), (121, 130)]}
