@@ -76,7 +76,7 @@ def test_every_pair_of_a_bucket_is_met(spark, monkeypatch, common):
     texts = [" ".join(base[:k] + words(rng, 1) + base[k + 1:]) for k in range(30)] + [" ".join(words(rng, 30)) for _ in range(10)]
     sketches = line_sketches(document_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))).checkpoint()
     rows = {r.key: set(r.sketch) for r in sketches.collect()}
-    alike = {(x, y) for x in rows for y in rows if x < y and len(rows[x] & rows[y]) > (common == 5)}
+    alike = {(x, y) for x in rows for y in rows if x < y and rows[x] & rows[y]}
     members = bucket_members(sketches).checkpoint()
     hubs = {(r.a, r.b) for r in hub_pairs(members).collect()}
     apart = {(r.a, r.b) for r in pairs_apart(members, spark.createDataFrame([], "id long, component long")).collect()}
@@ -85,6 +85,14 @@ def test_every_pair_of_a_bucket_is_met(spark, monkeypatch, common):
     assert pairs_apart(members, joined).count() == 0
 
 
+def test_lines_that_share_only_a_common_run_are_found(spark, monkeypatch):
+    monkeypatch.setattr(repeated_lines, "COMMON", 3)
+    # Made-up typing errors in the first and the last of five words leave one run of three words.
+    docs = [(i, f"polish{c}d quality wooden garden chair{c}") for i, c in enumerate("abcdefgh")]
+    rows = group_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert len(rows) == 8 and len({r.group_id for r in rows}) == 1
+
+
 def test_no_python_in_plan(spark, odd_docs, no_docs):
     plan = line_sketches(document_lines(odd_docs))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan
