@@ -36,8 +36,7 @@ from hearth.session import checkpoint_root, new_work_dir
 FRAME_IDS = 1 << 16
 INDEX_MAGIC, TABLE_MAGIC, SEEKABLE = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 INDEX_END, TABLE_END = "<QIQ", "<IBI"
-ENCODED_BYTES = 6 << 20  # text encoded at once
-CACHE_PIECES = 3_000_000  # pieces whose ids a task remembers, about 100 MB
+CACHE_PIECES = 1_000_000  # pieces whose ids an encoder remembers, about 30 MB
 SPACE, WORD, NUMBER, OTHER, UNSURE = range(5)
 
 
@@ -80,6 +79,8 @@ class Encoder:
         lengths = np.array([len(c) for c in coded], np.int64)
         offsets = len(self.ids) + np.cumsum(lengths) - lengths
         self.ids = np.concatenate([self.ids, np.fromiter(itertools.chain.from_iterable(coded), self.dtype)])
+        order = np.argsort(keys)
+        keys, lengths, offsets = keys[order], lengths[order], offsets[order]
         at = np.searchsorted(self.keys, keys)
         self.keys, self.lengths, self.offsets = (
             np.insert(old, at, add) for old, add in ((self.keys, keys), (self.lengths, lengths), (self.offsets, offsets)))
@@ -120,7 +121,9 @@ class Encoder:
         chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
         starts = self._cuts(chars, begins)
         stops = np.append(starts[1:], len(chars))
-        keys, first, which = np.unique(span_hashes(chars, starts, stops), return_index=True, return_inverse=True)
+        distinct = pa.array(span_hashes(chars, starts, stops)).dictionary_encode()
+        keys, which = distinct.dictionary.to_numpy(), distinct.indices.to_numpy()
+        first = np.flatnonzero(np.diff(np.maximum.accumulate(which), prepend=-1))  # keys are listed as they appear
         if len(self.keys) > CACHE_PIECES:
             self._forget()
         new = self._missing(keys)
@@ -134,6 +137,16 @@ class Encoder:
         return [ids[a:b] for a, b in zip(edges, edges[1:])]
 
 
+@functools.lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str, changed_at: float) -> Encoder:
+    return Encoder(tokenizer_file)
+
+
+def shared_encoder(tokenizer_file: str) -> Encoder:
+    """The encoder that all tasks of a process use in turn, so that later ones find the pieces of earlier ones."""
+    return _encoder(tokenizer_file, os.path.getmtime(tokenizer_file))
+
+
 def _skippable(magic: int, body: bytes) -> bytes:
     return struct.pack("<II", magic, len(body)) + body
 
@@ -234,7 +247,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        coder = Encoder(tokenizer_file)
+        coder = shared_encoder(tokenizer_file)
         end = np.array([end_id], coder.dtype).tobytes()
         part = TaskContext.get().partitionId()
         files, root = file_system(folder)
@@ -243,7 +256,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int,
 
         def coded() -> Iterator[tuple[int | None, bytes]]:
             for whole in batches:
-                for batch in slices(whole, "text", ENCODED_BYTES):
+                for batch in slices(whole, "text"):
                     for doc_id, ids in zip(batch.column("id").to_pylist(), coder.encode(batch.column("text").to_pylist())):
                         yield doc_id, ids.tobytes() + end
 

@@ -60,3 +60,16 @@ def test_corpus_round_trip(spark, odd_docs, no_docs, vocabulary):
         assert row.ids_crc32 == zlib.crc32(np.array(ids, "<u4").tobytes())
         start += len(ids)
     assert tf.read_tokens(tf.write_tokens(no_docs, tf.new_token_folder(spark), vocabulary, 2)).count() == 0
+
+
+def test_later_tasks_know_the_pieces_of_earlier_ones(vocabulary, monkeypatch):
+    texts = ["some words, and some more words", "more words 12 12"]
+    first = tf.shared_encoder(vocabulary)
+    coded = [x.tolist() for x in first.encode(texts)]
+    known = len(first.keys)
+    again = tf.shared_encoder(vocabulary)
+    monkeypatch.setattr(again, "_learn", None)
+    assert [x.tolist() for x in again.encode(texts[::-1])] == coded[::-1] and len(again.keys) == known
+    monkeypatch.undo()
+    monkeypatch.setattr(tf, "CACHE_PIECES", 2)
+    assert [x.tolist() for x in again.encode(texts)] == coded and len(again.keys) <= known
