@@ -17,7 +17,7 @@ from hearth.sources.tables import read_table
 def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that the quality model, fitted on ``labels``, rejects."""
     labels = read_table(spark, root, "labels")
-    features = quality_gam.with_features(docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi"))
+    features = quality_gam.with_features(quality_gam.training_documents(docs, labels))
     return quality_gam.keep_quality(docs, quality_gam.train(features, labels))
 
 

@@ -174,16 +174,24 @@ def with_features(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, features array<double>")
 
 
+def training_labels(labels: DataFrame) -> DataFrame:
+    """The labels ``(doc_id, quality)`` that a model learns: about ``TRAINING_ROWS`` at most, picked by a hash of their id."""
+    marked = labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    share = min(1.0, TRAINING_ROWS / max(1, marked.count()))
+    return marked.where(F.pmod(F.xxhash64("doc_id", F.lit("train")), F.lit(1_000_000)) < share * 1_000_000)
+
+
+def training_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that a model learns from; their few ids go to every task, so that no text is shuffled."""
+    return docs.join(F.broadcast(training_labels(labels).select("doc_id")), "doc_id", "left_semi")
+
+
 def train(features: DataFrame, labels: DataFrame) -> QualityModel:
     """Fit on ``features(doc_id, features)`` joined with ``labels(doc_id, quality)``.
 
-    At most about ``TRAINING_ROWS`` rows, picked by a hash of their id, reach the
-    driver; each is a short list of numbers.
+    Only the rows of ``training_labels`` reach the driver; each is a short list of numbers.
     """
-    marked = labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    share = min(1.0, TRAINING_ROWS / max(1, marked.count()))
-    picked = marked.where(F.pmod(F.xxhash64("doc_id", F.lit("train")), F.lit(1_000_000)) < share * 1_000_000)
-    rows = features.join(picked, "doc_id").select("doc_id", "features", "quality").toArrow().sort_by("doc_id")
+    rows = features.join(F.broadcast(training_labels(labels)), "doc_id").select("doc_id", "features", "quality").toArrow().sort_by("doc_id")
     if not rows.num_rows:
         return QualityModel()
     values = rows["features"].combine_chunks().values.to_numpy().reshape(rows.num_rows, -1)

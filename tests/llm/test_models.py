@@ -82,3 +82,16 @@ def test_marks_are_no_letters_and_own_columns_are_replaced(spark):
     asked = spark.createDataFrame([(1, "\u0301 12", "mine"), (2, "the mat", "mine")], "doc_id long, text string, score string")
     rows = {r.doc_id: r for r in language_id.predict_language(asked, language_id.train_language_models(labelled)).collect()}
     assert (rows[1].lang_pred, rows[1].score, rows[2].lang_pred) == ("und", 0.0, "en") and 0 < rows[2].score <= 1
+
+
+def test_no_text_is_shuffled_to_find_the_training_documents(spark, odd_docs):
+    labels = spark.createDataFrame([(1, 1), (4, 0), (4, 0), (5, 1), (6, None), (7, 3), (99, 1), (None, 1)], "doc_id long, quality int")
+    small = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the labels were too many to be sent by default
+    try:
+        chosen = quality_gam.training_documents(odd_docs, labels)
+        plan = chosen._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert sorted(r.doc_id for r in chosen.collect()) == [1, 4, 5, 5]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", small)
