@@ -8,7 +8,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from hearth.plans.sync import commit_sync, current_listings, plan_sync, snapshot_sync
+from hearth.plans import sync
+from hearth.plans.sync import changed_listings, commit_sync, current_listings, plan_sync, snapshot_sync
 from hearth.sources.store import TableStore
 from hearth.sources.tables import FEED_COLUMNS, LISTING_SCHEMA, PROMOTED
 from hearth.streaming.snapshot_stream import apply_markers, last_applied, snapshot_sync_stream
@@ -109,6 +110,23 @@ def test_one_change_leaves_other_folders_untouched(spark, tmp_path):
     assert ids == list(range(1, 63))
 
 
+def test_unchanged_listings_stay_in_the_tasks_that_read_them(spark, scenario, tmp_path, monkeypatch):
+    monkeypatch.setattr(sync, "LEAST_FOLDERS", 1)
+    feed_rows, feed_files, table = scenario
+    store = TableStore(spark, str(tmp_path))
+    store.publish(changed_listings(store, sync.SyncResult(1, table, None, T1, [], [], 0)))
+    result = plan_sync(store.read("listing_docs"), feed_rows, feed_files, 2, 1, T2)
+    part = changed_listings(store, result)["listing_docs"]
+    changed = {r["id"] for r in result.table.collect() if r["updated_at"] == T2}
+    assert {r["id"] for r in part.stored.collect()} == {r["id"] for r in table.collect()} - changed
+    assert {r["id"] for r in part.rows.collect()} == changed
+    assert "hashpartitioning" not in part.stored._jdf.queryExecution().executedPlan().toString()
+    # Folders of many files are gathered again, with all their rows.
+    monkeypatch.setattr(sync, "FOLDER_FILES", 0)
+    part = changed_listings(store, result)["listing_docs"]
+    assert part.stored is None and part.rows.count() == result.table.count()
+
+
 def test_refuses_snapshot_without_marker(spark, smallest):
     with pytest.raises(ValueError):
         snapshot_sync(spark, smallest, snapshot=10_000)
