@@ -98,12 +98,14 @@ class KeyFilter:
                                        "bit": (np.uint64(1) << (slot & np.uint64(63))).view(np.int64)})
 
         found = keys.mapInArrow(words, "word long, bit long").groupBy("word").agg(F.expr("bit_or(bit)").alias("bits")).toArrow()
-        self.words = np.zeros(1 << (bits - 6), np.uint64)
-        self.words[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+        bitmap = np.zeros(1 << (bits - 6), np.uint64)
+        bitmap[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+        # As part of a function, a worker would hold the bitmap twice: as it was sent and as an array.
+        self.words = keys.sparkSession.sparkContext.broadcast(bitmap)
 
     def _slot(self, keys: np.ndarray) -> np.ndarray:
         return mix(keys.view(np.uint64)) >> self.shift
 
     def __call__(self, keys: np.ndarray) -> np.ndarray:
         slot = self._slot(keys)
-        return (self.words[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
+        return (self.words.value[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1

@@ -5,9 +5,12 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 
 from hearth.llm import repeated_passages as rp
+from hearth.llm.grouping import KeyFilter
 from tests.llm.conftest import words
 
 
@@ -97,3 +100,9 @@ def test_spans_of_a_document_are_merged(spark):
     df = spark.createDataFrame(rows, "doc_id long, spans array<struct<start: long, stop: long>>").coalesce(1)
     merged = {r.doc_id: [tuple(s) for s in r.spans] for r in df.mapInArrow(rp._merged, df.schema).collect()}
     assert merged == {1: [(0, 12), (40, 50)], 2: [(5, 9)], 3: [(0, 120), (121, 130)]}
+
+
+def test_filters_are_not_part_of_the_functions_sent_to_tasks(spark):
+    keep = KeyFilter(spark.range(0, 1000, 10).toDF("key"))
+    assert len(CloudPickleSerializer().dumps(keep)) < 10_000
+    assert keep(np.arange(0, 1000, 10)).all() and keep(np.arange(1000)).sum() < 110
