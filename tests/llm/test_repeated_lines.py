@@ -93,6 +93,22 @@ def test_lines_that_share_only_a_common_run_are_found(spark, monkeypatch):
     assert len(rows) == 8 and len({r.group_id for r in rows}) == 1
 
 
+def test_unlike_lines_do_not_meet_by_a_run_of_short_words(spark):
+    rng = random.Random(4)
+    # Made-up lines that share nothing but runs of short words.
+    long = ["".join(rng.choice("abcdefghilmnorstu") for _ in range(9)) for _ in range(400)]
+    docs = [(i, " ".join(["of the in a to is"] + long[10 * i:10 * i + 10])) for i in range(40)]
+    sketches = line_sketches(document_lines(spark.createDataFrame(docs, "doc_id long, text string"))).collect()
+    buckets = [b for r in sketches for b in r.sketch]
+    assert len(sketches) == 40 and len(buckets) == len(set(buckets))
+
+
+def test_white_space_and_case_do_not_part_lines(spark):
+    texts = ["One  two\tthree", " one two three ", "ONE\x0btwo \f three\r", " \t\r", "one two three"]
+    rows = document_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id for r in rows} == {0, 1, 2, 4} and {r.line for r in rows} == {"one two three"}
+
+
 def test_no_python_in_plan(spark, odd_docs, no_docs):
     plan = line_sketches(document_lines(odd_docs))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan
